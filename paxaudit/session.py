@@ -40,3 +40,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` reliably in the checkpoint folder and return the truncated plan."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def tune_for_wide_rows(spark: SparkSession) -> None:
+    """Settings for plans over wide survey rows (dozens of rewritten text columns).
+
+    Catalyst's constraint propagation re-derives every filter constraint through every
+    aliased column of each projection; over ~60 rewritten columns that inference grows
+    combinatorially and dominates planning time, while it buys nothing here (no joins on
+    the rewritten columns). It is switched off for the session.
+    """
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")

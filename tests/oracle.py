@@ -22,6 +22,12 @@ def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return ("~null",)
+    if isinstance(v, pd.Timestamp):
+        if pd.isna(v):
+            return ("~null",)
+        if v.tzinfo is not None:
+            v = v.tz_convert("UTC").tz_localize(None)
+        return v.isoformat()
     if isinstance(v, float):
         if math.isnan(v):
             return ("~null",)
