@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -34,7 +35,9 @@ def _norm(v):
         if math.isinf(v):
             return ("inf", v > 0)
         return round(v, 6) + 0.0
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+    if isinstance(v, np.generic):
+        return _norm(v.item())
+    if isinstance(v, np.ndarray):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
