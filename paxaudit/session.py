@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,22 +13,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+log = logging.getLogger(__name__)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs cut long lineage with ``DataFrame.checkpoint()`` or by writing a table under this
-    folder, so that a lost executor never forces a recomputation from the raw files.
+    folder, so that a lost executor never forces a recomputation from the raw files. When the
+    session names no checkpoint folder, a folder below the (shared) warehouse directory is used.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not root:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            root = f"{warehouse.rstrip('/')}/_paxaudit_checkpoints"
+            log.warning("spark.checkpoint.dir is not set; using %s", root)
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     return root
 
 
