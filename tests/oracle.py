@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -23,6 +24,8 @@ def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return ("~null",)
+    if isinstance(v, datetime.date):
+        v = pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         if pd.isna(v):
             return ("~null",)
