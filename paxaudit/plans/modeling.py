@@ -118,3 +118,27 @@ def feature_matrix_table(spark: SparkSession, data_dir: str) -> DataFrame:
     pipe = fe.feature_pipeline(spec)
     out = pipe.transform(read_table(spark, data_dir, "model_rows"))
     return out.select("row_id", "liked", vector_to_array("features").alias("features"))
+
+
+def _knn_frames(spark: SparkSession, data_dir: str):
+    from ..operators import knn
+
+    train = training_rows(spark, data_dir)
+    spec = fe.fit_feature_spec(train)
+    return knn.knn_inputs(fe.feature_pipeline(spec), train, holdout_rows(spark, data_dir))
+
+
+def knn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uniform vote of the 51 nearest training rows (Euclidean, prepared features)."""
+    from ..operators import knn
+
+    tr, qr = _knn_frames(spark, data_dir)
+    return knn.exact_knn(qr, tr, k=51)
+
+
+def approx_knn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 51-neighbour vote over an inverted-file (k-means cell) search."""
+    from ..operators import knn
+
+    tr, qr = _knn_frames(spark, data_dir)
+    return knn.approximate_knn(qr, tr, k=51, n_probe=3)
