@@ -66,40 +66,48 @@ def classify(
     c: str | Column,
     rules: Sequence[tuple[str, str, Sequence[str]]],
     default: str = "Other",
-    blank: str | None = None,
-    passthrough: Sequence[str] = (),
+    strip_dots: bool = True,
+    keep_not_applicable: bool = True,
 ) -> Column:
-    """Ordered keyword rules over :func:`normalize_key` text; the first matching rule wins.
+    """Ordered keyword rules over normalized text; the first matching rule wins.
 
     Each rule is ``(kind, label, words)`` with kind ``equals`` (equals any word),
-    ``contains`` (contains any word), ``contains_all`` or ``startswith`` (starts with any).
-    Blank input gives ``blank``; values in ``passthrough`` (compared before normalization,
-    trimmed) are returned unchanged; no match gives ``default``.
+    ``contains`` (contains any word), ``contains_all`` (contains every word) or
+    ``startswith``. Blank input gives NULL; the ``Not applicable`` sentinel passes through when
+    ``keep_not_applicable``; no match gives ``default``.
     """
-    key = normalize_key(c)
-    raw = strip_ws(col_(c))
+    key = normalize_key(c) if strip_dots else normalize_text(c)
     expr = None
     for kind, label, words in rules:
         words = [w.lower() for w in words]
         if kind == "equals":
             cond = key.isin(*words)
-        elif kind == "contains":
-            cond = None
-            for w in words:
-                cond = key.contains(w) if cond is None else cond | key.contains(w)
-        elif kind == "contains_all":
-            cond = None
-            for w in words:
-                cond = key.contains(w) if cond is None else cond & key.contains(w)
-        elif kind == "startswith":
-            cond = None
-            for w in words:
-                cond = key.startswith(w) if cond is None else cond | key.startswith(w)
+        elif kind in ("contains", "contains_all", "startswith"):
+            parts = [key.startswith(w) if kind == "startswith" else key.contains(w) for w in words]
+            cond = parts[0]
+            for p in parts[1:]:
+                cond = (cond & p) if kind == "contains_all" else (cond | p)
         else:
             raise ValueError(f"unknown rule kind {kind!r}")
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     result = F.lit(default) if expr is None else expr.otherwise(F.lit(default))
-    out = F.when(key == "", F.lit(blank).cast("string"))
-    if passthrough:
-        out = out.when(raw.isin(*passthrough), raw)
+    out = F.when(key == "", F.lit(None).cast("string"))
+    if keep_not_applicable:
+        out = out.when(key == NOT_APPLICABLE.lower(), F.lit(NOT_APPLICABLE))
     return out.otherwise(result)
+
+
+def map_category(c: str | Column, mapping: dict[str, str], default: str | None = None) -> Column:
+    """Look up normalized text without trailing dots; a miss gives ``default`` or the trimmed value.
+
+    NULL stays NULL and the ``Not applicable`` sentinel passes through.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    key = normalize_key(col)
+    m = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
+    miss = F.lit(default) if default is not None else strip_ws(col)
+    return (
+        F.when(col.isNull(), F.lit(None).cast("string"))
+        .when(key == NOT_APPLICABLE.lower(), F.lit(NOT_APPLICABLE))
+        .otherwise(F.coalesce(F.try_element_at(m, key), miss))
+    )
