@@ -11,9 +11,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Unicode-aware white space, for Java regular expressions.
-WS = r"(?U)\s"
-_EDGE_WS = r"(?U)^\s+|\s+$"
+#: Unicode white space: tab, line feed, vertical tab, form feed, carriage return, the four
+#: information separators, space, next line, no-break space, Ogham space mark, the en quad to
+#: hair space block, line and paragraph separators, narrow no-break space, medium mathematical
+#: space and ideographic space.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+#: One white-space character, as a Java regular-expression class.
+WS = "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x85\\xA0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000]"
 #: A finite decimal number: optional sign, digits with an optional fraction, optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -28,8 +36,8 @@ def col_(c: str | Column) -> Column:
 
 
 def strip_ws(c: str | Column) -> Column:
-    """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(col_(c), _EDGE_WS, "")
+    """Remove leading and trailing Unicode white space (a character-set trim, no regex)."""
+    return F.trim(col_(c), F.lit(WHITESPACE))
 
 
 def blank_to_null(c: str | Column) -> Column:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import NOT_APPLICABLE, REFUSALS, parse_number, strip_ws
+from ..functions.text import NOT_APPLICABLE, NUMBER_PATTERN, REFUSALS, parse_number, strip_ws
 from .cleaning import LINEAGE, answer_columns
 
 IGNORED_FOR_TYPING = (NOT_APPLICABLE,) + REFUSALS
@@ -24,46 +24,37 @@ def infer_numeric(
     lineage: Sequence[str] = LINEAGE,
     ignored: Sequence[str] = IGNORED_FOR_TYPING,
 ) -> DataFrame:
-    """Per answer column: ``n_values``, numeric ``share``, ``is_numeric`` and ``has_not_applicable``."""
+    """Per answer column: ``n_values``, numeric ``share``, ``is_numeric`` and ``has_not_applicable``.
+
+    Cells are unpivoted to ``(column, value)`` and counted with one partial aggregate keyed by
+    column: small expressions that stay in generated code, and a tiny shuffle.
+    """
     cols = answer_columns(df, lineage)
-    aggs = []
-    for i, c in enumerate(cols):
-        v = strip_ws(F.col(c).cast("string"))
-        real = F.col(c).isNotNull() & ~v.isin(*ignored)
-        aggs += [
-            F.count_if(real).alias(f"n{i}"),
-            F.count_if(real & parse_number(F.col(c)).isNotNull()).alias(f"k{i}"),
-            F.count_if(F.col(c) == NOT_APPLICABLE).alias(f"a{i}"),
-        ]
-    wide = df.agg(*aggs)
-    long = wide.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("column_name"),
-                        F.col(f"n{i}").alias("n_values"),
-                        F.col(f"k{i}").alias("n_numeric"),
-                        F.col(f"a{i}").alias("n_not_applicable"),
-                    )
-                    for i, c in enumerate(cols)
-                ]
-            )
-        ).alias("s")
-    ).select("s.*")
+    long = df.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in cols])).alias("kv")
+    ).select("kv.column_name", "kv.v")
+    t = strip_ws(F.col("v"))
+    real = F.col("v").isNotNull() & ~t.isin(*ignored)
+    counts = long.groupBy("column_name").agg(
+        F.count_if(real).alias("n_values"),
+        F.count_if(real & t.rlike(NUMBER_PATTERN)).alias("n_numeric"),
+        F.count_if(F.col("v") == NOT_APPLICABLE).alias("n_not_applicable"),
+    )
+    order = F.create_map(*[x for i, c in enumerate(cols) for x in (F.lit(c), F.lit(i))])
     share = F.when(F.col("n_values") > 0, F.col("n_numeric") / F.col("n_values"))
-    return long.select(
+    return counts.select(
         "column_name",
         F.col("n_values").cast("long").alias("n_values"),
         share.alias("share"),
         ((F.col("n_values") > 0) & (share >= threshold)).alias("is_numeric"),
         (F.col("n_not_applicable") > 0).alias("has_not_applicable"),
+        F.element_at(order, F.col("column_name")).alias("_order"),
     )
 
 
 def numeric_plan(inferred: DataFrame) -> tuple[list[str], list[str]]:
     """(numeric columns, numeric columns that get an applicability flag), in table order."""
-    rows = inferred.collect()
+    rows = sorted(inferred.collect(), key=lambda r: r["_order"])
     numeric = [r.column_name for r in rows if r.is_numeric]
     flagged = [r.column_name for r in rows if r.is_numeric and r.has_not_applicable]
     return numeric, flagged

@@ -332,34 +332,41 @@ def approx_feature_profile(
 ) -> DataFrame:
     """Cheap distinct counts (HyperLogLog++) and medians (Greenwald-Khanna) of every feature.
 
-    Both are mergeable sketches computed in one pass; nothing per value is shuffled. Distinct
-    counts below 100 are made exact with a capped exact count in the same pass.
+    Cells are unpivoted to ``(feature, text, number)`` and both sketches are built per feature by
+    one partial aggregate; sketches merge across tasks, so nothing per value is shuffled.
+    Features whose estimate is small get an exact distinct count (cheap: few values), so
+    counts below ``exact_below`` are exact.
     """
     feats = feature_columns(df, exclude)
     numeric = set(numeric_features(df, exclude))
-    aggs = []
-    for i, c in enumerate(feats):
-        aggs.append(F.approx_count_distinct(F.col(c), rsd).alias(f"a{i}"))
-        if c in numeric:
-            aggs.append(F.percentile_approx(F.col(c).cast("double"), 0.5, accuracy).alias(f"q{i}"))
-    wide = df.agg(*aggs).cache()
-    # Low-cardinality columns get an exact distinct count: cheap, since few values are shuffled.
-    first = wide.first()
-    small = [i for i, _ in enumerate(feats) if first[f"a{i}"] < exact_below * 2]
-    exact = distinct_counts(df, [feats[i] for i in small])
-    fixed = {i: exact[feats[i]] for i in small}
-    wide.unpersist()
-    return wide.select(
+    long = df.select(
         F.explode(
             F.array(
                 *[
                     F.struct(
                         F.lit(c).alias("feature"),
-                        (F.lit(fixed[i]) if i in fixed else F.col(f"a{i}")).cast("long").alias("approx_n_unique"),
-                        (F.col(f"q{i}") if c in numeric else F.lit(None).cast("double")).alias("approx_median"),
+                        F.col(c).cast("string").alias("s"),
+                        (F.col(c).cast("double") if c in numeric else F.lit(None).cast("double")).alias("x"),
                     )
-                    for i, c in enumerate(feats)
+                    for c in feats
                 ]
             )
-        ).alias("s")
-    ).select("s.*")
+        ).alias("kv")
+    ).select("kv.*")
+    sketches = long.groupBy("feature").agg(
+        F.approx_count_distinct("s", rsd).cast("long").alias("approx_n_unique"),
+        F.percentile_approx("x", 0.5, accuracy).alias("approx_median"),
+    ).collect()
+    got = {r.feature: r for r in sketches}
+    small = [c for c in feats if c in got and got[c].approx_n_unique < exact_below * 2]
+    exact = distinct_counts(df, small)
+    spark = df.sparkSession
+    rows = [
+        (
+            c,
+            int(exact[c]) if c in exact else (int(got[c].approx_n_unique) if c in got else 0),
+            float(got[c].approx_median) if c in got and c in numeric and got[c].approx_median is not None else None,
+        )
+        for c in feats
+    ]
+    return spark.createDataFrame(rows, "feature string, approx_n_unique bigint, approx_median double")

@@ -52,23 +52,31 @@ def rules_from_questionnaire(questionnaire: DataFrame) -> list[QuestionRule]:
 
 
 def _key(c: str) -> Column:
-    return F.lower(strip_ws(F.col(c)))
+    return F.col(f"__key_{c}")
+
+
+def _helper_keys(spec: RoutingSpec, columns: set[str]) -> list[str]:
+    return [c for c in (spec.process, spec.connection, spec.disability, spec.parking) if c in columns]
 
 
 def _gate(spec: RoutingSpec, gate: str, columns: set[str]) -> Column:
-    boarding = _key(spec.process) == spec.boarding
     if gate in spec.extra_gates:
         return spec.extra_gates[gate]
+
+    def key(c: str) -> Column:
+        return _key(c) if c in columns else F.lit(None).cast("string")
+
+    boarding = key(spec.process) == spec.boarding
     if gate == "local_origin":
-        return boarding & (_key(spec.connection) == spec.local_origin)
+        return boarding & (key(spec.connection) == spec.local_origin)
     if gate == "connecting":
-        return boarding & (_key(spec.connection) == spec.connecting)
+        return boarding & (key(spec.connection) == spec.connecting)
     if gate == "disability":
         if spec.disability not in columns:
             return F.lit(False)
-        return F.col(spec.disability).isNotNull() & ~_key(spec.disability).isin(*spec.no_disability)
+        return F.col(spec.disability).isNotNull() & ~key(spec.disability).isin(*spec.no_disability)
     if gate == "parking":
-        return boarding & (_key(spec.parking) == spec.parking_yes)
+        return boarding & (key(spec.parking) == spec.parking_yes)
     raise ValueError(f"unknown routing gate {gate!r}")
 
 
@@ -92,12 +100,14 @@ def apply_routing(df: DataFrame, rules: Sequence[QuestionRule], spec: RoutingSpe
             return F.lit(True)
         conds = []
         if r.branch:
-            conds.append(_key(spec.process) == r.branch.strip().lower())
+            conds.append(
+                (_key(spec.process) == r.branch.strip().lower()) if spec.process in columns else F.lit(False)
+            )
         if r.gate:
             conds.append(_gate(spec, r.gate, columns))
         if r.parent:
             if r.parent in columns:
-                conds.append(put(r.parent, seen + (name,)) & parse_number(r.parent).isin(*spec.parent_values))
+                conds.append(put(r.parent, seen + (name,)) & F.col(f"__num_{r.parent}").isin(*spec.parent_values))
             else:
                 conds.append(F.lit(False))
         cond = F.lit(True)
@@ -107,7 +117,12 @@ def apply_routing(df: DataFrame, rules: Sequence[QuestionRule], spec: RoutingSpe
         return memo[name]
 
     routed = {r.name for r in by_name.values() if r.branch or r.gate or r.parent}
-    return df.select(
+    # Shared inputs of many conditions are computed once, in a projection of their own.
+    parents = sorted({r.parent for r in by_name.values() if r.parent and r.parent in columns})
+    helpers = {f"__key_{c}": F.lower(strip_ws(F.col(c))) for c in _helper_keys(spec, columns)}
+    helpers.update({f"__num_{p}": parse_number(p) for p in parents})
+    staged = df.withColumns(helpers)
+    return staged.select(
         *[
             F.when(put(c), F.col(c)).otherwise(F.lit(NOT_APPLICABLE)).alias(c) if c in routed else F.col(c)
             for c in df.columns

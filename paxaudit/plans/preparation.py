@@ -18,7 +18,7 @@ from ..session import read_table, tune_for_wide_rows
 _LINEAGE_SQL = "source_file, row_no, loaded_at"
 _ANSWERS_SQL = "COLUMNS(* EXCLUDE (source_file, row_no, loaded_at))"
 #: Leading/trailing white space (RE2 classes: ASCII space characters and Unicode separators).
-_EDGE_WS_SQL = r"'^[\s\p{Z}\x{85}\x{0B}]+|[\s\p{Z}\x{85}\x{0B}]+$'"
+_EDGE_WS_SQL = r"'^[\s\p{Z}\x{85}\x{0B}\x{1C}-\x{1F}]+|[\s\p{Z}\x{85}\x{0B}\x{1C}-\x{1F}]+$'"
 _NUMBER_SQL = r"'^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
 
 
@@ -104,7 +104,7 @@ TEXT_NORMALIZATION_SQL = (
     + "), g AS (SELECT column_name, raw_value, count(*) AS n_rows FROM x GROUP BY ALL) "
     + "SELECT column_name, raw_value, "
     + f"regexp_replace(lower({_trim_sql('coalesce(raw_value, ' + chr(39) * 2 + ')')})"
-    + r", '[\s\p{Z}\x{85}\x{0B}]+', ' ', 'g') AS normalized, n_rows FROM g"
+    + r", '[\s\p{Z}\x{85}\x{0B}\x{1C}-\x{1F}]+', ' ', 'g') AS normalized, n_rows FROM g"
 )
 
 
@@ -116,7 +116,7 @@ def duration_range_seconds_table(spark: SparkSession, data_dir: str) -> DataFram
 _DUR_KEY = (
     r"regexp_replace(regexp_replace(lower("
     + _trim_sql("coalesce(raw_value, '')")
-    + r"), '[\s\p{Z}\x{85}\x{0B}]+', ' ', 'g'), '\.+$', '')"
+    + r"), '[\s\p{Z}\x{85}\x{0B}\x{1C}-\x{1F}]+', ' ', 'g'), '\.+$', '')"
 )
 DURATION_RANGE_SECONDS_SQL = (
     "WITH x AS ("
@@ -145,7 +145,7 @@ def questionnaire_routing_table(spark: SparkSession, data_dir: str) -> DataFrame
 
 def numeric_inference_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per routed answer column: real answers, numeric share and the 90% decision."""
-    return nt.infer_numeric(_routed(spark, data_dir)).drop("has_not_applicable")
+    return nt.infer_numeric(_routed(spark, data_dir)).drop("has_not_applicable", "_order")
 
 
 def applicability_flags_table(spark: SparkSession, data_dir: str) -> DataFrame:

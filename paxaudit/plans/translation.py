@@ -29,7 +29,7 @@ def translation_post_edit_table(spark: SparkSession, data_dir: str) -> DataFrame
 TRANSLATION_POST_EDIT_SQL = r"""
 WITH t AS (SELECT source, target AS raw_target,
   regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(
-    regexp_replace(target, '^[\s\p{Z}\x{85}\x{0B}]+|[\s\p{Z}\x{85}\x{0B}]+$', '', 'g'),
+    regexp_replace(target, '^[\s\p{Z}\x{85}\x{0B}\x{1C}-\x{1F}]+|[\s\p{Z}\x{85}\x{0B}\x{1C}-\x{1F}]+$', '', 'g'),
     '(?i)\bCia\. air\b', 'airline', 'g'), '(?i)\bair company\b', 'airline', 'g'),
     '(?i)\bmaís\b', 'more', 'g'), '(?i)\bpiás\b', 'sinks', 'g'), '(?i)\bSwrviço\b', 'service', 'g') AS target
   FROM translation_cache)
