@@ -142,3 +142,60 @@ def approx_knn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     tr, qr = _knn_frames(spark, data_dir)
     return knn.approximate_knn(qr, tr, k=51, n_probe=3)
+
+
+# The model table's columns, as the SQL statements below list them.
+MODEL_CATEGORICAL = (
+    "process", "flight_type", "gender", "age_group", "nationality", "education", "household_income", "trip_purpose",
+    "transport_to_airport", "checkin_method", "month",
+)
+MODEL_MEASURES = (
+    "arrival_lead_time", "connection_wait_time", "checkin_process", "checkin_queue_wait_time", "staff_courtesy",
+    "security_screening_process", "security_queue_wait_time", "customs_control", "customs_queue_wait_time",
+    "food_beverage_outlets", "parking", "location_and_movement", "signage", "boarding_lounge_comfort", "restrooms",
+    "restroom_cleanliness", "overall_airport_cleanliness", "baggage_claim_process",
+)
+MODEL_FLAGS = tuple(f"{c}_is_applicable" for c in MODEL_MEASURES)
+
+_TRAIN_SQL = "SELECT * FROM model_rows WHERE row_id NOT IN (SELECT row_id FROM predictions)"
+
+
+def _filled_sql(c: str) -> str:
+    flag = f"{c}_is_applicable"
+    if c in MODEL_MEASURES:
+        return f"CASE WHEN {flag} = 0 THEN 0.0 ELSE CAST({c} AS DOUBLE) END"
+    return f"CAST({c} AS DOUBLE)"
+
+
+NOT_APPLICABLE_FILL_SQL = " UNION ALL ".join(
+    f"SELECT row_id, '{c}' AS column_name, {_filled_sql(c)} AS value FROM model_rows" for c in MODEL_MEASURES
+)
+
+_FILLED_LONG = " UNION ALL ".join(
+    f"SELECT row_id, '{c}' AS column_name, {_filled_sql(c)} AS x FROM model_rows" for c in MODEL_MEASURES + MODEL_FLAGS
+)
+_IMPUTE_CTE = (
+    f"f AS ({_FILLED_LONG}), "
+    f"m AS (SELECT column_name, median(x) AS med FROM f WHERE row_id NOT IN (SELECT row_id FROM predictions) "
+    f"GROUP BY column_name HAVING count(x) > 0), "
+    f"i AS (SELECT f.row_id, f.column_name, coalesce(f.x, m.med) AS value FROM f JOIN m ON f.column_name = m.column_name)"
+)
+MEDIAN_IMPUTATION_SQL = (
+    f"WITH {_IMPUTE_CTE} SELECT row_id, column_name, value, "
+    f"row_id NOT IN (SELECT row_id FROM predictions) AS is_training FROM i"
+)
+STANDARDIZATION_SQL = (
+    f"WITH {_IMPUTE_CTE}, s AS (SELECT column_name, avg(value) AS mu, stddev_pop(value) AS sd FROM i "
+    f"WHERE row_id NOT IN (SELECT row_id FROM predictions) GROUP BY column_name) "
+    f"SELECT i.row_id, i.column_name, (i.value - s.mu) / CASE WHEN s.sd > 0 THEN s.sd ELSE 1.0 END AS value "
+    f"FROM i JOIN s ON i.column_name = s.column_name"
+)
+_CAT_LONG = " UNION ALL ".join(
+    f"SELECT row_id, '{c}' AS column_name, coalesce({c}, 'Missing') AS v FROM model_rows" for c in MODEL_CATEGORICAL
+)
+ONE_HOT_ENCODING_SQL = (
+    f"WITH c AS ({_CAT_LONG}), "
+    f"lv AS (SELECT DISTINCT column_name, v AS level FROM c WHERE row_id NOT IN (SELECT row_id FROM predictions)) "
+    f"SELECT c.row_id, c.column_name, lv.level, CAST(c.v = lv.level AS INTEGER) AS indicator "
+    f"FROM c JOIN lv ON c.column_name = lv.column_name"
+)

@@ -67,6 +67,23 @@ def schema_alignment_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.align_columns(_responses(spark, data_dir), names)
 
 
+#: The questionnaire's answer columns in code-point order.
+QUESTION_NAMES = (
+    "age_group", "airline", "airport", "airport_internet", "arrival_lead_time", "baggage_claim_process",
+    "baggage_claim_time", "boarding_lounge_comfort", "checkin_method", "checkin_process", "checkin_queue_wait_time",
+    "comments", "connection", "connection_wait_time", "customs_control", "customs_queue_wait_time",
+    "disembarkation_method_used", "education", "flight", "flight_type", "food_beverage_outlets",
+    "food_beverage_price_quality", "gender", "has_disability", "household_income", "internet_connection_speed",
+    "location_and_movement", "month", "nationality", "overall_airport_cleanliness", "overall_satisfaction", "parking",
+    "parking_value_for_money", "process", "reason", "requested_special_assistance", "respondent_key",
+    "restroom_cleanliness", "restroom_maintenance", "restrooms", "security_queue_wait_time",
+    "security_screening_process", "security_staff_service", "signage", "staff_courtesy", "survey_date", "terminal",
+    "terminal_accessibility", "thermal_comfort", "ticket_purchase_channel", "transport_to_airport", "trip_purpose",
+    "used_parking", "uses_assistive_device",
+)
+SCHEMA_ALIGNMENT_SQL = "SELECT source_file, row_no, " + ", ".join(QUESTION_NAMES) + " FROM responses"
+
+
 def satisfaction_label_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned rows with a numeric overall score, labelled liked for exactly 4 or 5."""
     return cl.satisfaction_label(cl.clean_blanks(_responses(spark, data_dir)))

@@ -98,3 +98,29 @@ v AS (UNPIVOT (SELECT process, flight_type, gender, age_group, nationality, educ
 d AS (SELECT DISTINCT column_name, value FROM v WHERE value IS NOT NULL)
 SELECT column_name, value, row_number() OVER (PARTITION BY column_name ORDER BY value)::INTEGER AS idx FROM d
 """
+
+
+_STRING_COLUMNS = (
+    "process", "flight_type", "gender", "age_group", "nationality", "education", "household_income", "trip_purpose",
+    "transport_to_airport", "checkin_method", "month",
+)
+_MEASURE_COLUMNS = (
+    "arrival_lead_time", "connection_wait_time", "checkin_process", "checkin_queue_wait_time", "staff_courtesy",
+    "security_screening_process", "security_queue_wait_time", "customs_control", "customs_queue_wait_time",
+    "food_beverage_outlets", "parking", "location_and_movement", "signage", "boarding_lounge_comfort", "restrooms",
+    "restroom_cleanliness", "overall_airport_cleanliness", "baggage_claim_process",
+)
+
+TOP_CARDINALITY_SQL = (
+    "WITH u AS ("
+    + " UNION ALL ".join(f"SELECT '{c}' AS feature, count(DISTINCT {c}) AS n_unique FROM model_rows" for c in _STRING_COLUMNS)
+    + ") SELECT * FROM (SELECT (row_number() OVER (ORDER BY n_unique DESC, feature))::INTEGER AS rank, feature, "
+    "n_unique::BIGINT AS n_unique FROM u) WHERE rank <= 20"
+)
+
+RATING_COLUMN_DETECTION_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count({c})::BIGINT AS n_values, "
+    f"count({c}) > 0 AND coalesce(bool_and(abs({c} - round({c})) <= 1e-8 + 1e-5 * abs({c}) "
+    f"AND round({c}) BETWEEN 1 AND 5), false) AS is_rating FROM model_rows"
+    for c in _MEASURE_COLUMNS
+)
