@@ -6,7 +6,7 @@ Steps, in order: *not-asked fill* (a feature whose ``<x>_is_applicable`` flag is
 indicators included) and *one-hot encoding* (NULL becomes ``Missing``; levels are the sorted
 distinct training values; unseen values are all zeros).
 
-Fitting runs a few aggregates over the training rows and bakes the fitted constants into a
+Fitting scans the training rows once and bakes the fitted constants into a
 ``SQLTransformer`` statement, followed by a ``VectorAssembler``. The result is an ordinary
 Spark ML ``PipelineModel``: it runs as generated JVM code, needs no Python at scoring time,
 and saves and loads with the standard ML writers.
@@ -14,6 +14,7 @@ and saves and loads with the standard ML writers.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -22,7 +23,7 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .profile import categorical_features, exact_medians, numeric_features
+from .profile import categorical_features, medians_from_counts, numeric_features
 
 FLAG_SUFFIX = "_is_applicable"
 MISSING_LEVEL = "Missing"
@@ -102,33 +103,61 @@ class FeatureSpec:
 def fit_feature_spec(
     train: DataFrame, exclude: Sequence[str] = ("row_id", "liked"), suffix: str = FLAG_SUFFIX
 ) -> FeatureSpec:
-    """Fit medians, moments and one-hot levels on the training rows."""
+    """Fit medians, moments and one-hot levels on the training rows, in one scan.
+
+    Training cells are unpivoted to ``(feature, number, text)`` and counted per distinct value
+    with a partial aggregate, so only distinct values are shuffled. Medians come from running
+    counts over each feature's distinct numbers. Imputed cells equal the median, so the mean and
+    population deviation of the imputed column are taken about the median from the same counts.
+    Levels are the distinct texts. One small table (a row per numeric feature and per level)
+    reaches the driver.
+    """
     numeric = numeric_features(train, exclude)
     cats = categorical_features(train, exclude)
     flags = {x: f for x, f in flag_pairs(train.columns, suffix).items() if x in numeric}
-    filled = train.select(*[filled_expr(train.columns, c, suffix).alias(c) for c in numeric], *cats)
-    med = {r.feature: r.median for r in exact_medians(filled, numeric).collect()}
-    kept = [c for c in numeric if med.get(c) is not None]
-    imputed = filled.select(*[F.coalesce(F.col(c), F.lit(float(med[c]))).alias(c) for c in kept])
-    row = imputed.agg(
-        *[F.avg(c).alias(f"m{i}") for i, c in enumerate(kept)], *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(kept)]
-    ).first() if kept else None
-    means = {c: float(row[f"m{i}"]) for i, c in enumerate(kept)} if kept else {}
-    stds = {}
-    for i, c in enumerate(kept):
-        s = float(row[f"s{i}"] or 0.0)
-        stds[c] = s if s > 0 else 1.0
+    if not numeric and not cats:
+        return FeatureSpec([], {}, {}, {}, [], {}, {})
+    no_text = F.lit(None).cast("string")
+    items = [F.struct(F.lit(c).alias("feature"), filled_expr(train.columns, c, suffix).alias("num"), no_text.alias("txt")) for c in numeric]
+    items += [
+        F.struct(F.lit(c).alias("feature"), F.lit(None).cast("double").alias("num"), F.coalesce(F.col(c).cast("string"), F.lit(MISSING_LEVEL)).alias("txt"))
+        for c in cats
+    ]
+    counts = train.select(F.explode(F.array(*items)).alias("kv")).groupBy("kv.feature", "kv.num", "kv.txt").count()
+    nums = counts.filter(F.col("txt").isNull())
+    med = medians_from_counts(nums, "num")
+    d = F.col("num") - F.col("median")
+    moments = (
+        nums.join(med, on="feature")
+        .groupBy("feature", "median")
+        .agg(
+            F.sum("count").alias("n"),
+            F.sum(F.coalesce(d * F.col("count"), F.lit(0.0))).alias("s1"),
+            F.sum(F.coalesce(d * d * F.col("count"), F.lit(0.0))).alias("s2"),
+        )
+        .select("feature", "median", "n", "s1", "s2", F.lit(None).cast("string").alias("level"))
+    )
+    levels_long = counts.filter(F.col("txt").isNotNull()).select(
+        "feature", *[F.lit(None).cast(t).alias(c) for c, t in (("median", "double"), ("n", "long"), ("s1", "double"), ("s2", "double"))],
+        F.col("txt").alias("level"),
+    )
+    medians: dict[str, float] = {}
+    means: dict[str, float] = {}
+    stds: dict[str, float] = {}
     levels: dict[str, list[str]] = {c: [] for c in cats}
-    if cats:
-        long = filled.select(
-            F.explode(
-                F.array(*[F.struct(F.lit(c).alias("f"), F.coalesce(F.col(c), F.lit(MISSING_LEVEL)).alias("v")) for c in cats])
-            ).alias("kv")
-        ).select("kv.f", "kv.v").distinct()
-        for r in long.collect():
-            levels[r.f].append(r.v)
-        levels = {c: sorted(v) for c, v in levels.items()}
-    return FeatureSpec(kept, {c: float(med[c]) for c in kept}, means, stds, cats, levels, {c: flags[c] for c in kept if c in flags})
+    for r in moments.unionByName(levels_long).collect():
+        if r.level is not None:
+            levels[r.feature].append(r.level)
+        elif r.median is not None:
+            mean_shift = r.s1 / r.n
+            var = max(r.s2 / r.n - mean_shift * mean_shift, 0.0)
+            medians[r.feature] = float(r.median)
+            means[r.feature] = float(r.median) + mean_shift
+            std = math.sqrt(var)
+            stds[r.feature] = std if std > 0 else 1.0
+    kept = [c for c in numeric if c in medians]
+    levels = {c: sorted(v) for c, v in levels.items()}
+    return FeatureSpec(kept, medians, means, stds, cats, levels, {c: flags[c] for c in kept if c in flags})
 
 
 def feature_pipeline(spec: FeatureSpec, output: str = "features") -> PipelineModel:

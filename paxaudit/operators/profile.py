@@ -177,18 +177,17 @@ def distinct_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
     return {c: int(got.get(c, 0)) for c in columns}
 
 
-def exact_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Exact interpolated median of each column's non-NULL values: ``(feature, median)``.
+def medians_from_counts(counts: DataFrame, value: str = "value") -> DataFrame:
+    """Exact interpolated median per ``feature`` from ``(feature, value, count)`` rows.
 
-    Values are first counted per ``(feature, value)`` with partial aggregation, so only
-    distinct values are shuffled and ranked; the middle one or two come from running counts.
+    Rows are distinct values with their multiplicity (NULL values ignored); the middle one or
+    two values are found from running counts over each feature's sorted distinct values.
     """
-    spark = df.sparkSession
-    if not columns:
-        return spark.createDataFrame([], "feature string, median double")
-    vc = _long_values(df, columns, "double").filter(F.col("value").isNotNull()).groupBy("feature", "value").count()
-    w = Window.partitionBy("feature").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = vc.select("feature", "value", "count", F.sum("count").over(w).alias("upto"), F.sum("count").over(Window.partitionBy("feature")).alias("n"))
+    vc = counts.filter(F.col(value).isNotNull())
+    w = Window.partitionBy("feature").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = vc.select(
+        "feature", value, "count", F.sum("count").over(w).alias("upto"), F.sum("count").over(Window.partitionBy("feature")).alias("n")
+    )
     # 1-based ranks of the lower and upper middle values.
     lo = F.floor((F.col("n") + 1) / 2)
     hi = F.ceil((F.col("n") + 1) / 2)
@@ -197,11 +196,24 @@ def exact_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         return (F.col("upto") >= r) & (F.col("upto") - F.col("count") < r)
 
     picked = cum.select(
-        "feature", F.when(covers(lo), F.col("value")).alias("lo_v"), F.when(covers(hi), F.col("value")).alias("hi_v")
+        "feature", F.when(covers(lo), F.col(value)).alias("lo_v"), F.when(covers(hi), F.col(value)).alias("hi_v")
     )
     return picked.groupBy("feature").agg(((F.max("lo_v") + F.max("hi_v")) / 2.0).alias("median"))
 
 
+def exact_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Exact interpolated median of each column's non-NULL values: ``(feature, median)``.
+
+    Values are first counted per ``(feature, value)`` with partial aggregation, so only
+    distinct values are shuffled and ranked.
+    """
+    spark = df.sparkSession
+    if not columns:
+        return spark.createDataFrame([], "feature string, median double")
+    vc = _long_values(df, columns, "double").filter(F.col("value").isNotNull()).groupBy("feature", "value").count()
+    return medians_from_counts(vc)
+
+
 def category_domains(train: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct non-NULL training values per column, indexed 1.. in code-point order."""
     vals = _long_values(train, columns).filter(F.col("value").isNotNull()).distinct()
