@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 
+#: Largest transition table joined by broadcast (rows).
+BROADCAST_EDGE_LIMIT = 5_000_000
+
 Scorer = Callable[[list[Column]], Column]
 
 
@@ -81,10 +84,9 @@ def cheapest_recourse(
     starts = rows.select("start").distinct()
 
     edges = clean_edges(transitions, features)
-    n_edges = edges.count()
-    if n_edges > 5_000_000:
-        raise ValueError("transition table too large for a broadcast edge join")
-    edges = F.broadcast(edges)
+    # Edge tables up to BROADCAST_EDGE_LIMIT rows are broadcast; larger ones use shuffled joins.
+    if edges.count() <= BROADCAST_EDGE_LIMIT:
+        edges = F.broadcast(edges)
 
     def positive(state: str) -> Column:
         return F.coalesce(scorer(_state_cols(state, n)), F.lit(False))

@@ -24,6 +24,8 @@ SNIFF_CHARS = 8192
 HEADER_WINDOW = 10
 #: Header markers: a line with a cell equal to one of these is the header.
 MARKERS = ("PROCESSO", "CHAVE")
+#: Largest alias table joined by broadcast (rows).
+BROADCAST_ALIAS_LIMIT = 1_000_000
 BOM = "﻿"
 
 
@@ -137,7 +139,9 @@ def normalize_headers(headers: DataFrame, aliases: DataFrame | None = None) -> D
     cells = cells.withColumn("_trimmed", name)
     if aliases is not None:
         amap = aliases.select(F.col("alias").alias("_trimmed"), F.col("header").alias("_aliased")).dropDuplicates(["_trimmed"])
-        cells = cells.join(F.broadcast(amap), on="_trimmed", how="left")
+        if amap.count() <= BROADCAST_ALIAS_LIMIT:
+            amap = F.broadcast(amap)
+        cells = cells.join(amap, on="_trimmed", how="left")
     else:
         cells = cells.withColumn("_aliased", F.lit(None).cast("string"))
     base = F.when(F.col("_trimmed") == "", F.lit("Unnamed")).otherwise(F.coalesce("_aliased", "_trimmed"))
