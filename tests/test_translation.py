@@ -68,5 +68,20 @@ def test_portuguese_pattern_compiles_in_python():
 def test_cell_translation_counts(spark, small_dir):
     cells = plans.cell_translation_table(spark, small_dir)
     assert cells.filter(~F.col("is_candidate") & F.col("changed")).count() == 0
-    wl = plans.translation_worklist_table(spark, small_dir).collect()
+    wl = sorted(plans.translation_worklist_table(spark, small_dir).collect(), key=lambda r: r.position)
     assert [r.position for r in wl] == list(range(1, len(wl) + 1))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("rows_per_bucket", [1, 1024])
+def test_worklist_matches_first_seen_order(spark, data_root, folder, rows_per_bucket):
+    d = f"{data_root}/{folder}"
+    cands = tr.candidate_cells(plans._cells(spark, d), plans._glossary(spark, d))
+    cached = {r.source for r in plans._cache(spark, d).select("source").collect()}
+    got = tr.worklist(cands, plans._cache(spark, d), rows_per_bucket=rows_per_bucket).toPandas()
+    rows = cands.filter("is_candidate").select("value", "workbook", "sheet", "row", "col").toPandas()
+    rows = rows[~rows.value.isin(cached)]
+    first = rows.sort_values(["workbook", "sheet", "row", "col"]).drop_duplicates("value")
+    want = first.value.tolist()
+    assert got.sort_values("position").text.tolist() == want
+    assert sorted(got.position) == list(range(1, len(want) + 1))
