@@ -40,16 +40,29 @@ def ingest_survey_files(lines: DataFrame, aliases: DataFrame | None) -> tuple[Da
     headers = dl.detect_headers(csv)
     names = dl.normalize_headers(headers, aliases)
     answers = dl.long_answers(csv, headers, names)
-    return answers, dl.rejected_files(lines, headers)
+    return answers, dl.rejected_files(lines, headers, answers)
 
 
 def survey_file_ingest_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All answers of all CSV survey files, one row per line and column; written as a table."""
-    answers, rejected = ingest_survey_files(_lines(spark, data_dir), _aliases(spark, data_dir))
+    """All answers of all CSV survey files, one row per line and column; written as a table.
+
+    The rejected-file list is written beside it, decided from the written answers so the raw
+    lines are split only once.
+    """
+    lines = _lines(spark, data_dir)
+    answers, _ = ingest_survey_files(lines, _aliases(spark, data_dir))
     path = scratch_path(spark, "answers")
     answers.write.mode("error").parquet(f"{path}/answers")
-    rejected.write.mode("error").parquet(f"{path}/rejected")
-    return spark.read.parquet(f"{path}/answers")
+    written = spark.read.parquet(f"{path}/answers")
+    headers = dl.detect_headers(lines.filter(dl.is_csv_name(F.col("source_file"))))
+    dl.rejected_files(lines, headers, written).write.mode("error").parquet(f"{path}/rejected")
+    return written
+
+
+def rejected_survey_files_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw files that give no answers, with the reason, so deliveries can be chased."""
+    _, rejected = ingest_survey_files(_lines(spark, data_dir), _aliases(spark, data_dir))
+    return rejected
 
 
 def column_rename_table(spark: SparkSession, data_dir: str) -> DataFrame:

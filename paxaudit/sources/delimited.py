@@ -184,14 +184,27 @@ def long_answers(lines: DataFrame, headers: DataFrame, names: DataFrame) -> Data
     )
 
 
-def rejected_files(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Files that give no answers: ``(source_file, reason)``."""
-    files = lines.groupBy("source_file").agg(F.max("line_no").alias("last_line"))
+def rejected_files(lines: DataFrame, headers: DataFrame, answers: DataFrame | None = None) -> DataFrame:
+    """Files that give no answers: ``(source_file, reason)``.
+
+    Reasons, the first that applies: ``not a .csv file``; ``no header line`` (no non-blank line);
+    ``no data lines`` (nothing below the header); ``no answers`` (only blank or delimiter-only
+    lines below the header), which is decided from ``answers`` when it is given.
+    """
+    files = lines.groupBy("source_file").agg(
+        F.max("line_no").alias("last_line"), F.bool_or(strip_ws(F.col("line")) != "").alias("_has_text")
+    )
     j = files.join(headers.select("source_file", "header_line_no"), on="source_file", how="left")
+    if answers is not None:
+        answered = answers.groupBy("source_file").agg(F.lit(True).alias("_answered"))
+        j = j.join(answered, on="source_file", how="left")
+    else:
+        j = j.withColumn("_answered", F.lit(True))
     reason = (
         F.when(~is_csv_name(F.col("source_file")), F.lit("not a .csv file"))
-        .when(F.col("header_line_no").isNull(), F.lit("no header line"))
+        .when(F.col("header_line_no").isNull() | ~F.coalesce(F.col("_has_text"), F.lit(False)), F.lit("no header line"))
         .when(F.col("last_line") <= F.col("header_line_no"), F.lit("no data lines"))
+        .when(F.col("_answered").isNull(), F.lit("no answers"))
     )
     return j.select("source_file", reason.alias("reason")).filter(F.col("reason").isNotNull())
 

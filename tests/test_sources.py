@@ -134,3 +134,30 @@ def test_workbook_scan(spark, small_dir):
     df = ingest.workbook_scan_table(spark, small_dir)
     assert df.filter("upper(sheet) = 'LEGENDA'").count() == 0
     assert df.count() > 0
+
+
+def test_rejected_files_reasons(spark):
+    # Made-up raw files: one good, one not CSV, one blank, one header-only, one with only empty lines below the header.
+    files = {
+        "good.csv": ["CHAVE;PROCESSO;IDADE", "1;Embarque;30"],
+        "notes.txt": ["CHAVE;PROCESSO", "1;Embarque"],
+        "blank.csv": ["", "   "],
+        "header_only.csv": ["CHAVE;PROCESSO;IDADE"],
+        "empty_rows.CSV": ["CHAVE;PROCESSO;IDADE", ";;", "", " ; ; "],
+    }
+    rows = [(f, i + 1, line) for f, lines in files.items() for i, line in enumerate(lines)]
+    lines = spark.createDataFrame(rows, "source_file string, line_no int, line string")
+    answers, rejected = ingest.ingest_survey_files(lines, None)
+    got = {r.source_file: r.reason for r in rejected.collect()}
+    assert got == {
+        "notes.txt": "not a .csv file",
+        "blank.csv": "no header line",
+        "header_only.csv": "no data lines",
+        "empty_rows.CSV": "no answers",
+    }
+    assert {r.source_file for r in answers.select("source_file").distinct().collect()} == {"good.csv"}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_given_files_all_give_answers(spark, data_root, folder):
+    assert ingest.rejected_survey_files_table(spark, f"{data_root}/{folder}").count() == 0
