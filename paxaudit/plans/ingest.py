@@ -116,6 +116,11 @@ def layout_grouping_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(groups.schema).json(f"{path}/groups")
 
 
+def layout_resource_report_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalogue record that names a fingerprinted survey file: the file, the record and its layout key."""
+    return ca.resource_report(_resources(spark, data_dir), dl.schema_fingerprints(_lines(spark, data_dir)))
+
+
 def workbook_scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers of each workbook's first data sheet, in long form, header detected as for CSV."""
     return wb.scan_workbooks(read_table(spark, data_dir, "sheet_cells"))

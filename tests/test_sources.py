@@ -161,3 +161,18 @@ def test_rejected_files_reasons(spark):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_given_files_all_give_answers(spark, data_root, folder):
     assert ingest.rejected_survey_files_table(spark, f"{data_root}/{folder}").count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_layout_resource_report_matches_groups(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    report = ingest.layout_resource_report_table(spark, d).toPandas()
+    fps = {r.source_file: r.schema_key for r in ingest.schema_fingerprint_table(spark, d).collect()}
+    res = read_table(spark, d, "resources").toPandas().set_index("resource_id")
+    for r in report.itertuples():
+        assert res.loc[r.resource_id, "url"].split("?")[0].rsplit("/", 1)[-1] == r.file
+        assert fps[r.file] == r.schema_key
+    assert report.resource_id.is_unique
+    groups = ingest.layout_grouping_table(spark, d).collect()
+    assert sum(g.n_files for g in groups) == len(report)
+    assert {g.schema_key: g.n_files for g in groups} == report.groupby("schema_key").size().to_dict()
