@@ -15,6 +15,7 @@ from ..functions import recode as rc
 from ..functions.text import NOT_APPLICABLE, normalize_key, parse_number
 from ..operators import cleaning as cl
 from ..operators import numeric_types as nt
+from ..operators import recoding as rd
 from ..operators import routing as rt
 from ..operators import sampling as sm
 from ..operators import translation as tr
@@ -150,25 +151,25 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "responses")
 
 
+def _long_answers(r: DataFrame, columns) -> DataFrame:
+    items = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")) for c in columns]
+    return r.select("source_file", "row_no", F.explode(F.array(*items)).alias("s")).select("source_file", "row_no", "s.*")
+
+
 def trip_purpose_recode_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Free-text trip purposes mapped to classes, per answer row."""
-    r = _responses(spark, data_dir)
-    return r.select("source_file", "row_no", F.col("trip_purpose").alias("raw_value"), rc.trip_purpose("trip_purpose").alias("recoded"))
+    long = _long_answers(_responses(spark, data_dir), ["trip_purpose"])
+    return rd.recode_distinct(long, {"trip_purpose": rc.trip_purpose}).drop("column_name")
 
 
 def transport_mode_recode_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Free-text means of transport to the airport mapped to classes, per answer row."""
-    r = _responses(spark, data_dir)
-    return r.select(
-        "source_file", "row_no", F.col("transport_to_airport").alias("raw_value"), rc.transport_mode("transport_to_airport").alias("recoded")
-    )
+    long = _long_answers(_responses(spark, data_dir), ["transport_to_airport"])
+    return rd.recode_distinct(long, {"transport_to_airport": rc.transport_mode}).drop("column_name")
 
 
 def category_recode_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed and free-text answers recoded to English classes, long form per row and column."""
     r = _responses(spark, data_dir)
     recoders = rc.recoders_for(r.columns)
-    items = [
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value"), fn(c).alias("recoded")) for c, fn in recoders.items()
-    ]
-    return r.select("source_file", "row_no", F.explode(F.array(*items)).alias("s")).select("source_file", "row_no", "s.*")
+    return rd.recode_distinct(_long_answers(r, list(recoders)), recoders)
