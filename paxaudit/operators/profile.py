@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .ordering import bucketed_running_sums
+
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType, T.ByteType)
 
 
@@ -177,17 +179,31 @@ def distinct_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
     return {c: int(got.get(c, 0)) for c in columns}
 
 
-def medians_from_counts(counts: DataFrame, value: str = "value") -> DataFrame:
+#: Rank buckets per feature for exact medians.
+MEDIAN_BUCKETS = 64
+
+
+def medians_from_counts(counts: DataFrame, value: str = "value", n_buckets: int = MEDIAN_BUCKETS) -> DataFrame:
     """Exact interpolated median per ``feature`` from ``(feature, value, count)`` rows.
 
     Rows are distinct values with their multiplicity (NULL values ignored); the middle one or
-    two values are found from running counts over each feature's sorted distinct values.
+    two values are found from running counts over each feature's sorted distinct values. The
+    running counts are bucketed: approximate quantiles of each feature's distinct values cut it
+    into ``n_buckets`` ranges, so a feature with many distinct values is ranked by many tasks.
+    The buckets only spread the work; the counts, and so the medians, are exact.
     """
     vc = counts.filter(F.col(value).isNotNull())
-    w = Window.partitionBy("feature").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = vc.select(
-        "feature", value, "count", F.sum("count").over(w).alias("upto"), F.sum("count").over(Window.partitionBy("feature")).alias("n")
-    )
+    # One row per feature.
+    totals = F.broadcast(vc.groupBy("feature").agg(F.sum("count").alias("n")))
+    if n_buckets > 1:
+        cuts = [i / n_buckets for i in range(1, n_buckets)]
+        bounds = F.broadcast(vc.groupBy("feature").agg(F.percentile_approx(value, cuts, 1000).alias("_bounds")))
+        staged = vc.join(bounds, on="feature")
+        bucket = F.size(F.filter("_bounds", lambda b: b <= F.col(value)))
+    else:
+        staged, bucket = vc, F.lit(0)
+    cum = bucketed_running_sums(staged, ["feature"], bucket, [F.col(value)], {"upto": F.col("count")})
+    cum = cum.join(totals, on="feature")
     # 1-based ranks of the lower and upper middle values.
     lo = F.floor((F.col("n") + 1) / 2)
     hi = F.ceil((F.col("n") + 1) / 2)

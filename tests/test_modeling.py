@@ -157,3 +157,21 @@ def test_f_tail_known_values():
     # F(1, d) upper tail equals the two-sided t tail: F = 4, d = 10 gives about 0.0734.
     assert abs(f_upper_tail(4.0, 1.0, 10.0) - 0.07339) < 1e-4
     assert abs(f_upper_tail(1.0, 1.0, 1e6) - 0.31731) < 1e-4
+
+
+@pytest.mark.parametrize("n_buckets", [1, 3, 64])
+def test_bucketed_medians_are_exact(spark, n_buckets):
+    from paxaudit.operators.profile import medians_from_counts
+
+    rng = np.random.default_rng(11)
+    # Made-up values: a hot value held by a third of the rows, many distinct values, an even-sized feature and NULLs.
+    a = np.concatenate([np.full(400, 3.0), rng.normal(size=800).round(3)])
+    b = rng.integers(0, 50, size=1000).astype(float)
+    c = np.array([1.0, 2.0, 4.0, 10.0])
+    rows = [("a", float(v)) for v in a] + [("b", float(v)) for v in b] + [("c", float(v)) for v in c] + [("c", None), ("d", None)]
+    counts = spark.createDataFrame(rows, "feature string, value double").groupBy("feature", "value").count()
+    got = {r.feature: r.median for r in medians_from_counts(counts, n_buckets=n_buckets).collect()}
+    assert got["a"] == pytest.approx(float(np.median(a)), abs=0)
+    assert got["b"] == pytest.approx(float(np.median(b)), abs=0)
+    assert got["c"] == 3.0
+    assert "d" not in got
