@@ -182,6 +182,19 @@ j AS (SELECT p.model, p.run_id, f.finished_at, p.candidate, p.params, mean_cv_ac
 SELECT * EXCLUDE (k) FROM (SELECT *, row_number() OVER (PARTITION BY model ORDER BY finished_at DESC, run_id DESC) AS k FROM j) WHERE k = 1
 """
 
+
+def model_performance_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model and run, the winner's mean CV metrics in finish order, with the macro-F1 change per run."""
+    return cv.performance_history(cv.run_performance(_scores(spark, data_dir)))
+
+
+MODEL_PERFORMANCE_HISTORY_SQL = (
+    PERFORMANCE_UPSERT_SQL[: PERFORMANCE_UPSERT_SQL.rindex("SELECT * EXCLUDE (k)")]
+    + """SELECT *, (row_number() OVER h)::INTEGER AS run_seq, mean_cv_f1_macro - lag(mean_cv_f1_macro) OVER h AS f1_macro_change
+FROM j WINDOW h AS (PARTITION BY model ORDER BY finished_at, run_id)
+"""
+)
+
 RECOURSE_FEATURES = ("restrooms", "signage", "staff_courtesy")
 
 

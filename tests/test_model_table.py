@@ -20,6 +20,7 @@ from tests.oracle import assert_same_rows
         (mt.cv_summary_table, mt.CV_SUMMARY_SQL),
         (mt.param_vote_table, mt.PARAM_VOTE_SQL),
         (mt.performance_upsert_table, mt.PERFORMANCE_UPSERT_SQL),
+        (mt.model_performance_history_table, mt.MODEL_PERFORMANCE_HISTORY_SQL),
     ],
 )
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -136,3 +137,13 @@ def test_recourse_cheap_steps_beat_one_dear_step(spark, scratch_dir):
     assert unreachable.status == "unreachable" and unreachable.path is None
     already = rc.cheapest_recourse(df, ["a", "b"], tr, lambda v: v[0].cast("double") >= 1).first()
     assert already.status == "already_positive" and already.cost == 0.0 and already.path == [["1", "1"]]
+
+
+def test_performance_history_ends_in_the_upserted_table(spark, small_dir):
+    hist = mt.model_performance_history_table(spark, small_dir).toPandas()
+    latest = mt.performance_upsert_table(spark, small_dir).toPandas().set_index("model").sort_index()
+    last = hist.sort_values("run_seq").groupby("model").tail(1).set_index("model").sort_index()
+    assert (last.run_id == latest.run_id).all()
+    for _, g in hist.groupby("model"):
+        assert sorted(g.run_seq) == list(range(1, len(g) + 1))
+        assert g.sort_values("run_seq").f1_macro_change.isna().iloc[0]
