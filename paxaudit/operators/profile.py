@@ -398,3 +398,17 @@ def approx_feature_profile(
         for c in feats
     ]
     return spark.createDataFrame(rows, "feature string, approx_n_unique bigint, approx_median double")
+
+
+def rating_satisfaction_profile(df: DataFrame, ratings: Sequence[str], label: str = "liked") -> DataFrame:
+    """Per rating question and rating value: respondents who gave it and the share of them labelled 1.
+
+    Ratings are unpivoted and counted with one partial aggregate keyed by question and value, so
+    only a few rows per task are shuffled, however many rows hold one popular rating.
+    """
+    if not ratings:
+        return df.sparkSession.createDataFrame([], "column_name string, rating int, n_rows bigint, liked_share double")
+    items = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in ratings]
+    long = df.select(F.col(label).cast("double").alias("_y"), F.explode(F.array(*items)).alias("kv"))
+    long = long.select("kv.column_name", F.round("kv.v").cast("int").alias("rating"), "_y").filter(F.col("rating").isNotNull())
+    return long.groupBy("column_name", "rating").agg(F.count("*").alias("n_rows"), F.avg("_y").alias("liked_share"))

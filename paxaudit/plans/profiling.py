@@ -124,3 +124,23 @@ RATING_COLUMN_DETECTION_SQL = " UNION ALL ".join(
     f"AND round({c}) BETWEEN 1 AND 5), false) AS is_rating FROM model_rows"
     for c in _MEASURE_COLUMNS
 )
+
+
+def rating_satisfaction_profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of satisfied passengers at each rating of each 1-to-5 rating question."""
+    rows = _rows(spark, data_dir)
+    ratings = [r.column_name for r in pr.rating_columns(rows).collect() if r.is_rating]
+    return pr.rating_satisfaction_profile(rows, ratings)
+
+
+RATING_SATISFACTION_PROFILE_SQL = (
+    "WITH r AS ("
+    + RATING_COLUMN_DETECTION_SQL
+    + "), v AS (UNPIVOT (SELECT liked, "
+    + ", ".join(_MEASURE_COLUMNS)
+    + " FROM model_rows) ON "
+    + ", ".join(_MEASURE_COLUMNS)
+    + " INTO NAME column_name VALUE x) "
+    "SELECT v.column_name, round(x)::INTEGER AS rating, count(*)::BIGINT AS n_rows, avg(liked::DOUBLE) AS liked_share "
+    "FROM v JOIN r ON v.column_name = r.column_name AND r.is_rating WHERE x IS NOT NULL GROUP BY ALL"
+)

@@ -11,6 +11,7 @@ CASES = [
     (preparation.schema_alignment_table, preparation.SCHEMA_ALIGNMENT_SQL),
     (profiling.top_cardinality_table, profiling.TOP_CARDINALITY_SQL),
     (profiling.rating_column_detection_table, profiling.RATING_COLUMN_DETECTION_SQL),
+    (profiling.rating_satisfaction_profile_table, profiling.RATING_SATISFACTION_PROFILE_SQL),
     (modeling.not_applicable_fill_table, modeling.NOT_APPLICABLE_FILL_SQL),
     (modeling.median_imputation_table, modeling.MEDIAN_IMPUTATION_SQL),
     (modeling.standardization_table, modeling.STANDARDIZATION_SQL),
