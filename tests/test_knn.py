@@ -56,3 +56,30 @@ def test_inverted_file_within_bound_of_exact(frames):
     close = (approx.score - exact.score).abs() <= 0.1
     assert close.mean() >= 0.95
     assert ((approx.score > 0.5).astype(int) == approx.y_pred).all()
+
+
+def test_manhattan_distance_weighted_vote_matches_brute_force(frames):
+    tr, qr = frames
+    got = knn.exact_knn(qr, tr, k=15, metric="manhattan", weights="distance").toPandas().set_index("row_id").score
+    t, q = tr.toPandas(), qr.toPandas()
+    tv, qv = np.vstack(t.vec), np.vstack(q.vec)
+    lab = t.label.to_numpy().astype(float)
+    for i, qid in enumerate(q.qid):
+        d = np.abs(tv - qv[i]).sum(1)
+        idx = np.lexsort((t.tid.to_numpy(), d))[:15]
+        dd, ll = d[idx], lab[idx]
+        want = ll[dd == 0].mean() if (dd == 0).any() else (ll / dd).sum() / (1 / dd).sum()
+        # Near-ties may swap one neighbour at the boundary.
+        assert abs(got[qid] - want) <= 0.1, qid
+
+
+def test_exact_matches_take_all_the_weight(spark):
+    # Made-up points: the query coincides with one negative row; positives are close but not equal.
+    train = spark.createDataFrame(
+        [(1, [0.0, 0.0], 0), (2, [0.1, 0.0], 1), (3, [0.0, 0.1], 1)], "tid long, vec array<double>, label int"
+    )
+    query = spark.createDataFrame([(9, [0.0, 0.0])], "qid long, vec array<double>")
+    row = knn.exact_knn(query, train, k=3, weights="distance").first()
+    assert row.score == 0.0 and row.y_pred == 0
+    uniform = knn.exact_knn(query, train, k=3).first()
+    assert uniform.score == pytest.approx(2 / 3)
