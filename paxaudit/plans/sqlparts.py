@@ -1,4 +1,4 @@
-"""SQL fragments shared by the DuckDB reference queries that test the evaluation jobs."""
+"""SQL fragments shared by the DuckDB statements that test the evaluation jobs."""
 
 from __future__ import annotations
 
