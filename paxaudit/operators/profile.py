@@ -231,12 +231,17 @@ def exact_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def category_domains(train: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Distinct non-NULL training values per column, indexed 1.. in code-point order."""
+    """Distinct non-NULL training values per column, indexed 1.. in code-point order.
+
+    Indexes are running counts over buckets keyed by a value's first two UTF-8 bytes (zero
+    padded), which never decrease along byte-wise (code-point) order, so a column with many
+    distinct values is numbered across many tasks instead of one.
+    """
     vals = _long_values(train, columns).filter(F.col("value").isNotNull()).distinct()
-    w = Window.partitionBy("feature").orderBy(F.col("value").asc())
-    return vals.select(
-        F.col("feature").alias("column_name"), "value", F.row_number().over(w).cast("int").alias("idx")
-    )
+    prefix = F.rpad(F.hex(F.substring(F.encode(F.col("value"), "UTF-8"), 1, 2)), 4, "0")
+    bucket = F.conv(prefix, 16, 10).cast("int")
+    ranked = bucketed_running_sums(vals, ["feature"], bucket, [F.col("value").asc()], {"idx": F.lit(1)})
+    return ranked.select(F.col("feature").alias("column_name"), "value", F.col("idx").cast("int").alias("idx"))
 
 
 def top_cardinality(df: DataFrame, k: int = 20, exclude: Sequence[str] = ("row_id", "liked")) -> DataFrame:

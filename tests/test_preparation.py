@@ -124,3 +124,18 @@ def test_followup_ratings_shape(spark, small_dir):
     df = prep.process_followup_ratings_table(spark, small_dir)
     assert df.filter(F.col("asked") > F.col("respondents")).count() == 0
     assert df.filter(F.col("answered") > F.col("asked")).count() == 0
+
+
+def test_category_domains_numbers_in_code_point_order(spark):
+    from paxaudit.operators import profile as pr
+
+    # Odd values: empty string, repeats, NULL, shared and one-byte prefixes, multibyte text.
+    a = ["", "A", "A", "AB", "AB c", "B", None, "Zürich", "Z", "ü", "€", "😀", "a", "ab", "Ab"]
+    b = [None, "x", "x", "x", "y", "x", None, "y", "x", "x", "x", "x", "x", "x", "x"]
+    df = spark.createDataFrame(list(zip(a, b)), "a string, b string")
+    got = {(r.column_name, r.value, r.idx) for r in pr.category_domains(df, ["a", "b"]).collect()}
+    want = set()
+    for name, vals in (("a", a), ("b", b)):
+        ordered = sorted({v for v in vals if v is not None}, key=lambda v: v.encode("utf-8"))
+        want |= {(name, v, i) for i, v in enumerate(ordered, start=1)}
+    assert got == want
