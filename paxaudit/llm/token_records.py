@@ -35,8 +35,19 @@ _SPACES = " \t-\r\x85\xa0  -     　"
 _LETTERS = "".join(c for c in map(chr, range(0x250)) if c.isalpha())
 #: Chunks that no token crosses: before white space, and between letters and a mark.
 _CHUNKS = re.compile(f"[{_SPACES}]*[{_LETTERS}]+(?=[.,!])|[{_SPACES}]*[^{_SPACES}]+|[{_SPACES}]+")
+#: A chunk that the tokenizer's own splitting leaves whole.
+_WORD = re.compile(f" ?[{_LETTERS}]+")
 #: Distinct chunks whose ids a worker remembers.
-CACHE_CHUNKS = 500_000
+CACHE_CHUNKS = 700_000
+
+
+def _byte_characters() -> dict[int, str]:
+    """The character that stands for each byte in a byte-level vocabulary.
+
+    Visible Latin-1 characters stand for themselves, the other bytes for the characters from 256 on.
+    """
+    hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 255 and b != 173)]
+    return {b: chr(256 + k) for k, b in enumerate(hidden)}
 #: Records in one file at most.
 FILE_RECORDS = 8192
 
@@ -49,13 +60,20 @@ class ChunkedTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # special strings inside texts are plain text
         self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self.merge, self.characters = self.tokenizer.model.tokenize, _byte_characters()
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
+        """Ids of a whole text, packed as little-endian integers of ``dtype``."""
         chunks = _CHUNKS.findall(text)
         if len(self.known) > CACHE_CHUNKS:
             self.known.clear()
-        new = list(set(chunks).difference(self.known))
+        new = set(chunks).difference(self.known)
+        words = [chunk for chunk in new if _WORD.fullmatch(chunk)]
+        for word in words:
+            spelled = word.encode().decode("latin-1").translate(self.characters)
+            self.known[word] = np.array([t.id for t in self.merge(spelled)], self.dtype).tobytes()
+        new = list(new.difference(words))
         for chunk, got in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.known[chunk] = np.array(got.ids, self.dtype).tobytes()
         return b"".join(map(self.known.__getitem__, chunks))
