@@ -66,9 +66,10 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     jumps, most = [jump], nodes.count().bit_length() + 1
     while len(jumps) <= most and not jump.where("up IS NOT NULL").isEmpty():
         above = jump.select(F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("score").alias("more"), F.col("steps").alias("further"))
-        jump = saved(jump.join(above, "up", "left").select(
-            "message_id", F.col("next").alias("up"), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
-            (F.col("steps") + F.coalesce("further", F.lit(0))).alias("steps")), "jumps")
+        further = jump.where("up IS NOT NULL").join(above, "up").select(
+            "message_id", F.col("next").alias("up"), (F.col("score") + F.col("more")).alias("score"),
+            (F.col("steps") + F.col("further")).alias("steps"))
+        jump = saved(jump.where("up IS NULL").unionByName(further), "jumps")
         jumps.append(jump)
     parents = nodes.select(F.col("parent_id").alias("message_id")).where("message_id IS NOT NULL").distinct()
     leaves = jump.where("up IS NULL").join(parents, "message_id", "left_anti").join(nodes.select("message_id", "tree_id"), "message_id")
