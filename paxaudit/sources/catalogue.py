@@ -59,7 +59,7 @@ def schema_groups(report: DataFrame) -> DataFrame:
     w = Window.orderBy(F.col("n_files").desc(), F.col("schema_key").asc())
     numbered = groups.withColumn("_n", F.row_number().over(w))
     return numbered.select(
-        F.concat(F.lit("group_"), F.lpad(F.col("_n").cast("string"), 2, "0"), F.lit("_"), F.col("schema_key")).alias("group_name"),
+        F.concat(F.lit("group_"), F.format_string("%02d", F.col("_n")), F.lit("_"), F.col("schema_key")).alias("group_name"),
         "schema_key",
         "n_files",
         F.col("g_n_columns").cast("int").alias("n_columns"),

@@ -40,9 +40,10 @@ def sniff_delimiters(lines: DataFrame, window: int = SNIFF_CHARS) -> DataFrame:
     """Per file, the delimiter occurring most often in its first ``window`` characters.
 
     Lines are joined by newlines, so line ``k`` starts at or after character ``k - 1``; only
-    lines with ``line_no <= window + 1`` can reach the prefix and only they are ranked.
+    the first ``window + 1`` lines can reach the prefix and only they are summed up.
     """
-    head = lines.filter(F.col("line_no") <= window + 1)
+    place = F.row_number().over(Window.partitionBy("source_file").orderBy("line_no"))
+    head = lines.withColumn("_place", place).filter(F.col("_place") <= window + 1).drop("_place")
     w = Window.partitionBy("source_file").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
     start = F.coalesce(F.sum(F.length("line") + 1).over(w), F.lit(0))
     staged = head.withColumn("_start", start).filter(F.col("_start") < window)
@@ -68,7 +69,7 @@ def sniff_delimiters(lines: DataFrame, window: int = SNIFF_CHARS) -> DataFrame:
 def _field_pattern(d: str) -> str:
     esc = "\\t" if d == "\t" else ("\\" + d if d in "|.^$*+?()[]{}\\" else d)
     cls = "\\t" if d == "\t" else ("\\" + d if d in "]\\^-" else d)
-    return f'{esc}("(?:[^"]|"")*"|[^{cls}"]*(?:"[^{cls}]*)?)'
+    return f'{esc}("(?:[^"]|"")*+"|[^{cls}"]*(?:"[^{cls}]*)?)'
 
 
 def split_line(line: Column, delimiter: Column) -> Column:
@@ -92,8 +93,7 @@ def split_line(line: Column, delimiter: Column) -> Column:
 def header_candidates(lines: DataFrame, dialect: DataFrame, window: int = HEADER_WINDOW) -> DataFrame:
     """The first ``window`` lines of each file, split into trimmed cells."""
     w = Window.partitionBy("source_file").orderBy("line_no")
-    head = lines.filter(F.col("line_no") <= window * 4 + 10)
-    head = head.withColumn("_pos", F.row_number().over(w)).filter(F.col("_pos") <= window)
+    head = lines.withColumn("_pos", F.row_number().over(w)).filter(F.col("_pos") <= window)
     head = head.join(dialect, on="source_file", how="inner")
     head = head.withColumn("raw_cells", split_line(F.col("line"), F.col("delimiter")))
     return head.withColumn("cells", F.transform("raw_cells", lambda c: strip_ws(c)))
