@@ -63,46 +63,26 @@ def normalize_key(c: str | Column) -> Column:
     return F.regexp_replace(normalize_text(c), r"\.+$", "")
 
 
-def word_pattern(words: Sequence[str]) -> str:
-    """A case-insensitive regular expression matching any of ``words`` as a substring."""
-    import re
-
-    return "(?iu)(" + "|".join(re.escape(w) for w in words) + ")"
-
-
-def classify(
-    c: str | Column,
-    rules: Sequence[tuple[str, str, Sequence[str]]],
-    default: str = "Other",
-    strip_dots: bool = True,
-    keep_not_applicable: bool = True,
-) -> Column:
-    """Ordered keyword rules over normalized text; the first matching rule wins.
-
-    Each rule is ``(kind, label, words)`` with kind ``equals`` (equals any word),
-    ``contains`` (contains any word), ``contains_all`` (contains every word) or
-    ``startswith``. Blank input gives NULL; the ``Not applicable`` sentinel passes through when
-    ``keep_not_applicable``; no match gives ``default``.
+def plain_words(c: str | Column) -> Column:
+    """Lower-case words without accents or punctuation, one space apart: ``"Táxi / ônibus."`` is ``taxi onibus``."""
+    unmarked = F.regexp_replace(normalize_text(c), r"\p{M}+", "")
+    plain = F.translate(unmarked, "áàâãäéèêëíìîïóòôõöúùûüçñ", "aaaaaeeeeiiiiooooouuuucn")
+    return F.trim(F.regexp_replace(plain, "[^a-z0-9]+", " "))
+
+
+def classify(c: str | Column, classes: Sequence[tuple[str, str]], default: str = "Other") -> Column:
+    """The first class one of whose whole words or phrases occurs in the answer, else ``default``.
+
+    ``classes`` holds ``(label, pattern)`` pairs; a pattern is a regular expression over
+    :func:`plain_words` that must start and end at word borders, so ``casa`` does not match
+    ``casamento``. Blank answers give NULL and the ``Not applicable`` sentinel passes through.
     """
-    key = normalize_key(c) if strip_dots else normalize_text(c)
-    expr = None
-    for kind, label, words in rules:
-        words = [w.lower() for w in words]
-        if kind == "equals":
-            cond = key.isin(*words)
-        elif kind in ("contains", "contains_all", "startswith"):
-            parts = [key.startswith(w) if kind == "startswith" else key.contains(w) for w in words]
-            cond = parts[0]
-            for p in parts[1:]:
-                cond = (cond & p) if kind == "contains_all" else (cond | p)
-        else:
-            raise ValueError(f"unknown rule kind {kind!r}")
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    result = F.lit(default) if expr is None else expr.otherwise(F.lit(default))
-    out = F.when(key == "", F.lit(None).cast("string"))
-    if keep_not_applicable:
-        out = out.when(key == NOT_APPLICABLE.lower(), F.lit(NOT_APPLICABLE))
-    return out.otherwise(result)
+    words = plain_words(c)
+    found = F.when(normalize_text(c) == "", F.lit(None).cast("string"))
+    found = found.when(normalize_key(c) == NOT_APPLICABLE.lower(), F.lit(NOT_APPLICABLE))
+    for label, pattern in classes:
+        found = found.when(words.rlike(rf"\b(?:{pattern})\b"), F.lit(label))
+    return found.otherwise(F.lit(default))
 
 
 def map_category(c: str | Column, mapping: dict[str, str], default: str | None = None) -> Column:

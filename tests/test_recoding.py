@@ -68,3 +68,54 @@ def test_dictionary_recode_keeps_repeats_nulls_and_unknown_columns(spark):
     got = rd.recode_distinct(long, {"gender": lambda c: rc.recoders_for(["gender"])["gender"](c)})
     rows = sorted((r.row_no, r.recoded) for r in got.collect())
     assert rows == [(1, "Male"), (1, "Male"), (2, None), (3, NOT_APPLICABLE), (4, "Female"), (5, None)]
+
+
+#: Answers as passengers give them, and the class each belongs to.
+EXPECTED = {
+    "trip_purpose": {
+        "Trabalho": "Work", "trabalho.": "Work", "lazer e trabalho": "Work and leisure", "turismo": "Leisure",
+        "Visita a parentes": "Visiting relatives", "visitar amigos": "Visiting friends", "casamento": "Wedding",
+        "retorno para casa": "Returning home", "concurso": "Competitive exam", "curso": "Study", "NS": "Unknown/no answer",
+        "xyz": "Other", " ": None,
+    },
+    "transport_to_airport": {
+        "Carro próprio": "Own car", "Carro alugado": "Rental car", "99": "Ride-hailing app", "Táxi": "Taxi",
+        "mototaxi": "Motorcycle taxi", "ônibus executivo": "Executive coach", "Ônibus": "Bus", "bicicleta": "Bicycle",
+        "a pé": "On foot", "NS": "Unknown/no answer", "Outros.": "Other", "Not applicable": NOT_APPLICABLE,
+    },
+    "ticket_purchase_channel": {
+        "Site da cia.": "Airline website", "Site/App": "Website or app", "agência de viagem online": "Online travel agency",
+        "Agência de viagens": "Travel agency", "outro: comprado por parente": "Bought by someone else",
+    },
+    "uses_assistive_device": {"Não utiliza": "None", "nenhum.": "None", "Cão-guia": "Guide dog"},
+    "requested_special_assistance": {
+        "Não": "No", "Sim": "Yes", "Sim, com 48h de antecedência": "Yes, in advance", "Sim, sem aviso prévio": "Yes, without notice",
+    },
+    "disembarkation_method_used": {"escada + ônibus": "Stairs and bus", "Ônibus até o terminal": "Bus", "Ponte": "Jet bridge"},
+    "checkin_method": {"Totem + balcão": "Kiosk and counter", "Internet e balcão": "Online and counter", "internet.": "Online"},
+    "household_income": {
+        "De 4 a 10 salários mínimos": "4 to 10 minimum wages", "entre 4 e 10 SM": "4 to 10 minimum wages",
+        "Até 2 salários mínimos": "Up to 2 minimum wages", "Acima de 20 salários mínimos": "Over 20 minimum wages",
+        "Prefiro não responder": "Unknown/no answer",
+    },
+    "age_group": {"25 a 34 anos": "25 to 34 years", "60 anos ou mais": "60 years or more", "Até 17 anos": "Up to 17 years"},
+    "gender": {"M": "Male", "F": "Female", "Feminino": "Female", "Outro": "Other"},
+    "used_parking": {"S": "Yes", "NAO": "No"},
+    "terminal": {"TPS2": "Terminal 2", "T2": "Terminal 2", "Único": "Single terminal"},
+    "month": {"MARÇO": "March", "julho": "July"},
+}
+
+
+def test_answers_get_their_own_class(spark):
+    recoders = rc.recoders_for(EXPECTED) | {"trip_purpose": rc.trip_purpose, "transport_to_airport": rc.transport_mode}
+    long = spark.createDataFrame([(c, v) for c, known in EXPECTED.items() for v in known], "column_name string, raw_value string")
+    got = {(r.column_name, r.raw_value): r.recoded for r in rd.recode_distinct(long, recoders).collect()}
+    assert got == {(c, v): label for c, known in EXPECTED.items() for v, label in known.items()}
+
+
+def test_only_answers_without_a_class_become_other(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    recoded = [dataset.category_recode_table(spark, d).select("column_name", "raw_value", "recoded")]
+    recoded += [job(spark, d).select(F.lit("free"), "raw_value", "recoded") for job in (dataset.trip_purpose_recode_table, dataset.transport_mode_recode_table)]
+    others = {r.raw_value.strip(" .").lower() for part in recoded for r in part.filter("recoded = 'Other'").distinct().collect()}
+    assert others <= {"outro", "outros", "xyz"}

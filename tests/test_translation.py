@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,8 +59,12 @@ def test_candidate_rules(spark):
     assert got == {1: False, 2: False, 3: False, 4: True, 5: False, 6: True, 7: True}
 
 
-def test_portuguese_pattern_compiles_in_python():
-    re.compile(tr.PORTUGUESE_PATTERN.replace("(?iU)", "(?i)"))
+def test_portuguese_text_is_told_from_english_and_codes(spark):
+    portuguese = ["Renda familiar", "Nenhuma", "TRABALHO", "Pias e torneiras", "30min a 1h de espera", "Conexão", "Velocidade"]
+    other = ["gate B12 open", "Do you travel often?", "Household income", "SBHL", "Q21", "12:30", "n/a 5"]
+    cells = spark.createDataFrame([(v,) for v in portuguese + other], "v string")
+    found = {r.v for r in cells.filter(tr.needs_translation(F.col("v"), F.lit(False))).collect()}
+    assert found == set(portuguese)
 
 
 def test_cell_translation_counts(spark, small_dir):
