@@ -20,6 +20,7 @@ import os
 import re
 import struct
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -34,11 +35,11 @@ from .common import record_batches
 _SPACES = " \t-\r\x85\xa0  -     　"
 _LETTERS = "".join(c for c in map(chr, range(0x250)) if c.isalpha())
 #: Chunks that no token crosses: before white space, and between letters and a mark.
-_CHUNKS = re.compile(f"[{_SPACES}]*[{_LETTERS}]+(?=[.,!])|[{_SPACES}]*[^{_SPACES}]+|[{_SPACES}]+")
+_CHUNKS = re.compile(f"[{_SPACES}]*+(?:[{_LETTERS}]++(?=[.,!])|[^{_SPACES}]++)|[{_SPACES}]++")
 #: A chunk that the tokenizer's own splitting leaves whole.
 _WORD = re.compile(f" ?[{_LETTERS}]+")
-#: Distinct chunks whose ids a worker remembers.
-CACHE_CHUNKS = 700_000
+#: Distinct chunks after which a worker starts a new cache; it remembers at most twice as many.
+CACHE_CHUNKS = 400_000
 
 
 def _byte_characters() -> dict[int, str]:
@@ -61,21 +62,26 @@ class ChunkedTokenizer:
         self.tokenizer.encode_special_tokens = True  # special strings inside texts are plain text
         self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.merge, self.characters = self.tokenizer.model.tokenize, _byte_characters()
+        self.code = "H" if self.dtype == "<u2" else "I"
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text, packed as little-endian integers of ``dtype``."""
         chunks = _CHUNKS.findall(text)
         if len(self.known) > CACHE_CHUNKS:
-            self.known.clear()
+            self.older, self.known = self.known, {}  # chunks still in use move over when they are met
         new = set(chunks).difference(self.known)
+        met = [chunk for chunk in new if chunk in self.older]
+        self.known.update(zip(met, map(self.older.__getitem__, met)))
+        new.difference_update(met)
         words = [chunk for chunk in new if _WORD.fullmatch(chunk)]
         for word in words:
             spelled = word.encode().decode("latin-1").translate(self.characters)
-            self.known[word] = np.array([t.id for t in self.merge(spelled)], self.dtype).tobytes()
+            self.known[word] = array(self.code, [t.id for t in self.merge(spelled)]).tobytes()
         new = list(new.difference(words))
         for chunk, got in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[chunk] = np.array(got.ids, self.dtype).tobytes()
+            self.known[chunk] = array(self.code, got.ids).tobytes()
         return b"".join(map(self.known.__getitem__, chunks))
 
 
