@@ -77,12 +77,20 @@ def classify(c: str | Column, classes: Sequence[tuple[str, str]], default: str =
     :func:`plain_words` that must start and end at word borders, so ``casa`` does not match
     ``casamento``. Blank answers give NULL and the ``Not applicable`` sentinel passes through.
     """
-    words = plain_words(c)
-    found = F.when(normalize_text(c) == "", F.lit(None).cast("string"))
-    found = found.when(normalize_key(c) == NOT_APPLICABLE.lower(), F.lit(NOT_APPLICABLE))
-    for label, pattern in classes:
-        found = found.when(words.rlike(rf"\b(?:{pattern})\b"), F.lit(label))
-    return found.otherwise(F.lit(default))
+
+    def first_class(words: Column) -> Column:
+        found = F.when(F.lit(False), F.lit(default))
+        for label, pattern in classes:
+            found = found.when(words.rlike(rf"\b(?:{pattern})\b"), F.lit(label))
+        return found.otherwise(F.lit(default))
+
+    # a one-element array, so that the words are worked out once and not per class
+    named = F.element_at(F.transform(F.array(plain_words(c)), first_class), 1)
+    return (
+        F.when(normalize_text(c) == "", F.lit(None).cast("string"))
+        .when(normalize_key(c) == NOT_APPLICABLE.lower(), F.lit(NOT_APPLICABLE))
+        .otherwise(named)
+    )
 
 
 def map_category(c: str | Column, mapping: dict[str, str], default: str | None = None) -> Column:
