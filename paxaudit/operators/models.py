@@ -2,28 +2,31 @@
 
 Learners are Spark ML estimators; where the study's learner has parameters Spark ML lacks,
 the nearest available setting is used and the gap is stated in :data:`SUBSTITUTIONS`.
+
+The single tree and the forest are regression trees on the 0/1 label. Variance chooses the same
+splits as Gini impurity, and a leaf predicts its share of 1s; classification trees would merge
+neighbouring leaves that lean to the same class and so blur the scores.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
-    DecisionTreeClassifier,
     GBTClassifier,
     LogisticRegression,
     MultilayerPerceptronClassifier,
-    RandomForestClassifier,
 )
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .features import FeatureSpec, feature_pipeline, fit_feature_spec
 
 SUBSTITUTIONS = {
-    "decision_tree": "no minimum rows to split a node in Spark ML; the leaf minimum is kept",
     "boosted_trees": "no L1/L2 leaf penalties in Spark ML's GBT; shrinkage and row subsampling regularize",
     "mlp": "Spark ML's perceptron uses sigmoid hidden units and L-BFGS; no dropout",
 }
@@ -54,23 +57,24 @@ def make_estimator(cfg: ModelConfig, n_train: int, n_features: int, label: str =
             **common,
         )
     if cfg.kind == "decision_tree":
-        return DecisionTreeClassifier(
+        return DecisionTreeRegressor(
             maxDepth=int(p.get("max_depth", 16)),
             minInstancesPerNode=int(p.get("min_samples_leaf", 20)),
-            impurity="gini",
+            impurity="variance",
             maxBins=int(p.get("max_bins", 64)),
+            leafCol="leaf",
             seed=cfg.seed,
             **common,
         )
     if cfg.kind == "random_forest":
-        return RandomForestClassifier(
+        return RandomForestRegressor(
             numTrees=int(p.get("n_estimators", 700)),
             maxDepth=int(p.get("max_depth", 14)),
             minInstancesPerNode=int(p.get("min_samples_leaf", 5)),
             featureSubsetStrategy=str(p.get("max_features", "sqrt")),
             bootstrap=True,
             subsamplingRate=1.0,
-            impurity="gini",
+            impurity="variance",
             maxBins=int(p.get("max_bins", 64)),
             seed=cfg.seed,
             **common,
@@ -101,6 +105,49 @@ def make_estimator(cfg: ModelConfig, n_train: int, n_features: int, label: str =
     raise ValueError(f"unknown model kind {cfg.kind!r}")
 
 
+def leaf_shares(tree: DecisionTreeRegressionModel, counts: dict[int, tuple[int, float]], min_split: int) -> list[float]:
+    """The share of 1s for each leaf, after turning nodes below ``min_split`` rows into leaves.
+
+    ``counts`` holds ``(rows, ones)`` per leaf number. Trees grow from the top, so cutting a small
+    node's branches equals never splitting it; its leaves then all carry the node's own share.
+    Leaves are numbered from left to right, and their depths in that order give the tree's shape.
+    """
+    lines = tree.toDebugString.splitlines()[1:]
+    indents = [len(line) - len(line.lstrip()) for line in lines if line.strip()]
+    depths = [i - min(indents) for i, line in zip(indents, filter(str.strip, lines)) if line.lstrip().startswith("Predict")]
+    shares = [0.0] * len(depths)
+
+    def settle(first: int, depth: int) -> tuple[int, int, float]:
+        """``(next leaf, rows, ones)`` of the node at ``depth`` whose leftmost leaf is ``first``."""
+        if depths[first] == depth:
+            after, (rows, ones) = first + 1, counts.get(first, (0, 0.0))
+        else:
+            middle, left_rows, left_ones = settle(first, depth + 1)
+            after, right_rows, right_ones = settle(middle, depth + 1)
+            rows, ones = left_rows + right_rows, left_ones + right_ones
+        if rows and (after == first + 1 or rows < min_split):
+            shares[first:after] = [ones / rows] * (after - first)
+        return after, rows, ones
+
+    settle(0, 0)
+    return shares
+
+
+def fit_learner(cfg: ModelConfig, prepared: DataFrame, n_train: int, n_features: int, label: str = "liked") -> PipelineModel:
+    """Fit the learner on prepared vectors; the result appends a ``probability`` vector."""
+    fitted = make_estimator(cfg, n_train, n_features, label).fit(prepared)
+    if cfg.kind not in ("decision_tree", "random_forest"):
+        return PipelineModel(stages=[fitted])
+    share = "prediction"
+    if cfg.kind == "decision_tree":
+        per_leaf = fitted.transform(prepared).groupBy("leaf").agg(F.count("*").alias("n"), F.sum(label).alias("ones"))
+        counts = {int(r.leaf): (r.n, r.ones) for r in per_leaf.collect()}
+        shares = leaf_shares(fitted, counts, int(cfg.params.get("min_samples_split", 2)))
+        share = f"element_at(array({', '.join(f'{x!r}D' for x in shares)}), CAST(leaf AS INT) + 1)"
+    split = SQLTransformer(statement=f"SELECT *, 1 - {share} AS share_0, {share} AS share_1 FROM __THIS__")
+    return PipelineModel(stages=[fitted, split, VectorAssembler(inputCols=["share_0", "share_1"], outputCol="probability")])
+
+
 @dataclass
 class FittedModel:
     spec: FeatureSpec
@@ -119,8 +166,7 @@ def fit_model(train: DataFrame, cfg: ModelConfig, label: str = "liked", exclude=
     prep = feature_pipeline(spec)
     prepared = prep.transform(train).select("features", F.col(label).cast("double").alias(label))
     n_train = train.count()
-    est = make_estimator(cfg, n_train, len(spec.output_names()), label)
-    fitted = Pipeline(stages=[est]).fit(prepared)
+    fitted = fit_learner(cfg, prepared, n_train, len(spec.output_names()), label)
     return FittedModel(spec, PipelineModel(stages=prep.stages + fitted.stages))
 
 
