@@ -11,6 +11,7 @@ import pytest
 
 from paxaudit.plans import ingest
 from paxaudit.session import read_table
+from paxaudit.sources import catalogue
 from tests.oracle import assert_same_rows
 
 DELIMS = [",", ";", "\t", "|"]
@@ -176,3 +177,21 @@ def test_layout_resource_report_matches_groups(spark, data_root, folder):
     groups = ingest.layout_grouping_table(spark, d).collect()
     assert sum(g.n_files for g in groups) == len(report)
     assert {g.schema_key: g.n_files for g in groups} == report.groupby("schema_key").size().to_dict()
+
+
+def test_long_quoted_cell_and_late_line_numbers(spark):
+    # Made-up file: its lines are numbered from 10,000 and one quoted answer has 100,000 characters.
+    answer = "a;" * 50_000
+    text = ["CHAVE;PROCESSO;IDADE", f'1;"{answer}";30', "2;Embarque;41"]
+    lines = spark.createDataFrame([("late.csv", 10_000 + i, t) for i, t in enumerate(text)], "source_file string, line_no int, line string")
+    answers, rejected = ingest.ingest_survey_files(lines, None)
+    values = {v for r in answers.collect() for v in r if isinstance(v, str)}
+    assert {answer, "30", "Embarque", "41"} <= values
+    assert rejected.count() == 0
+
+
+def test_group_names_keep_all_digits(spark):
+    rows = [(i, f"{i}.csv", ["CHAVE", f"Q{i}"], 2, f"{i:012x}") for i in range(120)]
+    report = spark.createDataFrame(rows, "resource_id int, file string, columns array<string>, n_columns int, schema_key string")
+    names = {r.group_name for r in catalogue.schema_groups(report).collect()}
+    assert names == {f"group_{i + 1:02d}_{i:012x}" for i in range(120)}
