@@ -2,7 +2,9 @@
 
 Unit vectors are cut into halves, each with its own codebook; the pairs of codewords form a grid
 of cells. A vector lives in its nearest cell and visits further cells in order of distance until
-the target share of links would be met; candidates are verified by exact cosine.
+the target share of links would be met; candidates are verified by exact cosine. How many visits
+that takes is learned from the links between a sample and the whole table. Where these are too few
+to tell, partners made exactly at the threshold make up for the missing ones.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from .common import blocks, saved
 from .components import connected_components, merge_labels
 
-#: Vectors that codebooks and the number of visits are fitted on, at most about.
+#: Vectors that codebooks are fitted on and whose links are looked up in the whole table, at most about.
 SAMPLE_VECTORS = 8192
 #: Residents or visitors of one cell that one task compares at once.
 BLOCK_ROWS = 10_000
@@ -64,36 +66,102 @@ class MultiIndex:
 
     first: np.ndarray
     second: np.ndarray
-    visits: int
+    visits: int = 8
 
-    def cells(self, units: np.ndarray, limit: int) -> list[list[int]]:
+    def _halves(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         half = self.first.shape[1]
-        pairs = zip(_distances(units[:, :half], self.first), _distances(units[:, half:], self.second))
-        return [[cell for cell, _ in zip(nearest_cells(*pair), range(limit))] for pair in pairs]
+        return _distances(units[:, :half], self.first), _distances(units[:, half:], self.second)
 
+    def cells(self, units: np.ndarray, limit: int) -> list[list[int]]:
+        return [[cell for cell, _ in zip(nearest_cells(*pair), range(limit))] for pair in zip(*self._halves(units))]
 
-def fit_index(sample: np.ndarray, vectors: int, threshold: float, recall: float, seed: int = 17) -> MultiIndex:
-    """Codebooks for about ``sqrt(vectors)`` cells, and the visits that find ``recall`` of the links.
+    def homes(self, units: np.ndarray) -> np.ndarray:
+        """The nearest cell of each vector."""
+        first, second = self._halves(units)
+        return first.argmin(axis=1) * len(self.second) + second.argmin(axis=1)
 
-    Recall is measured on the sample by brute force: for every true link, the rank of one end's
-    cell in the other end's traversal. At least 8 cells are visited.
-    """
+    def ranks(self, unit: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """How many cells the vector visits before each of ``cells``."""
+        first, second = self._halves(unit[None])
+        far = (first[0][:, None] + second[0]).ravel()
+        return np.searchsorted(np.sort(far), far[cells], side="right") - 1
+
+
+def fit_index(sample: np.ndarray, vectors: int, seed: int = 17) -> MultiIndex:
+    """Codebooks for a number of cells that grows with ``sqrt(vectors)``."""
     rng, half = np.random.default_rng(seed), sample.shape[1] // 2
     size = max(2, int(np.ceil(2 * vectors**0.25)))
-    index = MultiIndex(_codebook(sample[:, :half], size, rng), _codebook(sample[:, half:], size, rng), 8)
+    return MultiIndex(_codebook(sample[:, :half], size, rng), _codebook(sample[:, half:], size, rng))
+
+
+def link_ranks(classes: DataFrame, index: MultiIndex, nodes: np.ndarray, sample: np.ndarray, threshold: float) -> DataFrame:
+    """Links of the sampled vectors by the rank at which they are found: ``rank, links, groups``.
+
+    The sample (``nodes`` ascending) is compared with the whole table, each vector with those of
+    smaller id, whose cells it visits. In ``groups`` a vector's links weigh one over their number
+    together, so that a large group weighs about as much as a small one. In each slice of rows,
+    a vector's first link stands for all of its links there.
+    """
+    found = pa.schema([("query", pa.int32()), ("cell", pa.int32()), ("links", pa.int64())])
+    ranked = pa.schema([("rank", pa.int64()), ("links", pa.int64()), ("groups", pa.float64())])
+    queries = sample.astype(np.float32).T
+
+    def look_up(batches):
+        for batch in batches:
+            for part in (batch.slice(k, 2048) for k in range(0, batch.num_rows, 2048)):
+                units, ids = _units(part.column(1)), part.column(0).to_numpy()
+                near = units.astype(np.float32) @ queries >= threshold
+                some = np.flatnonzero(near.any(axis=1))
+                near = near[some] & (ids[some, None] < nodes)
+                query = np.flatnonzero(near.any(axis=0))
+                if len(query):
+                    cells = index.homes(units[some])[near[:, query].argmax(axis=0)]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(query, pa.int32()), pa.array(cells, pa.int32()), pa.array(near[:, query].sum(axis=0), pa.int64())], schema=found)
+
+    def rank(table: pa.Table) -> pa.Table:
+        links = table["links"].to_numpy()
+        ranks = index.ranks(sample[table["query"][0].as_py()], table["cell"].to_numpy())
+        return pa.Table.from_arrays([pa.array(ranks), pa.array(links), pa.array(links / links.sum() ** 2.0)], schema=ranked)
+
+    seen = classes.select("node", "embedding").mapInArrow(look_up, "query int, cell int, links long")
+    each = seen.groupBy("query").applyInArrow(rank, "rank long, links long, groups double")
+    return each.groupBy("rank").agg(F.sum("links").alias("links"), F.sum("groups").alias("groups"))
+
+
+def partner_ranks(index: MultiIndex, sample: np.ndarray, threshold: float, seed: int = 17) -> np.ndarray:
+    """Ranks at which sampled vectors find partners made exactly at the threshold.
+
+    Each partner is turned away from its vector towards another vector of the sample.
+    """
+    rng = np.random.default_rng(seed)
+    units, towards = (sample[rng.integers(0, len(sample), 4096)] for _ in range(2))
+    aside = towards - (towards * units).sum(axis=1, keepdims=True) * units
+    length = np.linalg.norm(aside, axis=1)
+    units, aside = units[length > 1e-6], (aside / np.maximum(length, 1e-6)[:, None])[length > 1e-6]
+    homes = index.homes(threshold * units + np.sqrt(max(0.0, 1 - threshold**2)) * aside)
+    return np.array([index.ranks(unit, home) for unit, home in zip(units, homes)], np.int64)
+
+
+def visits_needed(ranks: pa.Table, index: MultiIndex, sample: np.ndarray, threshold: float, recall: float) -> int:
+    """Visits that find ``recall`` of the links, counted by link and also by group; at least 8.
+
+    A share of 0.995 shows only in 200 groups or more; made partners stand in for missing groups.
+    """
     all_cells = len(index.first) * len(index.second)
-    home = np.array([c[0] for c in index.cells(sample, 1)])
-    ranks = []
-    for k in rng.choice(len(sample), min(1024, len(sample)), replace=False):
-        near = np.flatnonzero(sample @ sample[k] >= threshold)
-        if len(near) > 1:
-            order = np.empty(all_cells, np.int64)
-            order[index.cells(sample[k : k + 1], all_cells)[0]] = np.arange(all_cells)
-            ranks += order[home[near[near != k]]].tolist()
-    if ranks:
-        index.visits = max(index.visits, int(np.quantile(ranks, recall, method="higher")) + 1)
-    index.visits = min(index.visits, all_cells)
-    return index
+    rank, links, groups = (ranks[name].to_numpy() for name in ("rank", "links", "groups"))
+    missing = 1 / max(1 - recall, 1e-9) - groups.sum()
+    if missing > 0:
+        made = partner_ranks(index, sample, threshold)
+        if not len(made):
+            return all_cells
+        rank, links = np.append(rank, made), np.append(links, np.zeros(len(made)))
+        groups = np.append(groups, np.full(len(made), missing / len(made)))
+    order, needed = np.argsort(rank), index.visits
+    for weight in (links[order], groups[order]):
+        reached = np.cumsum(weight)
+        needed = max(needed, int(rank[order][np.argmax(reached >= recall * reached[-1])]) + 1)
+    return min(needed, all_cells)
 
 
 def _units(column: pa.Array) -> np.ndarray:
@@ -125,10 +193,12 @@ def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.9, recall: floa
     )
     total = classes.count()
     draw = F.shiftrightunsigned(F.xxhash64("node", F.lit("sample")), 11) / F.lit(float(1 << 53))
-    sample = classes.where(draw <= SAMPLE_VECTORS / total).orderBy("node").select("embedding").toArrow()["embedding"].combine_chunks()
+    sample = classes.where(draw <= SAMPLE_VECTORS / total).orderBy("node").select("node", "embedding").toArrow()
     if len(sample) < 2:
-        sample = classes.limit(2).select("embedding").toArrow()["embedding"].combine_chunks()
-    index = fit_index(_units(sample), total, threshold, recall)
+        sample = classes.orderBy("node").limit(2).select("node", "embedding").toArrow()
+    nodes, units = sample["node"].to_numpy(), _units(sample["embedding"].combine_chunks())
+    index = fit_index(units, total)
+    index.visits = visits_needed(link_ranks(classes, index, nodes, units, threshold).toArrow(), index, units, threshold, recall)
     links = saved(_links(classes, index, threshold), "vector-links")
     found = links.groupBy("node").agg(F.sum("links").alias("links"))
     groups = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))

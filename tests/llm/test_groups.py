@@ -83,6 +83,22 @@ def test_vector_links_against_brute_force(spark, monkeypatch):
     assert len(got) == len(rows) and multi_index.near_duplicate_vectors(frame.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("pairs", [1500, 60])
+def test_vector_links_outside_the_sample_are_found(spark, monkeypatch, pairs):
+    rng = np.random.default_rng(5)
+    units = rng.normal(size=(3000, 16))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    aside = rng.normal(size=(pairs, 16))
+    aside -= (aside * units[:pairs]).sum(axis=1, keepdims=True) * units[:pairs]
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    units[1500 : 1500 + pairs] = 0.91 * units[:pairs] + np.sqrt(1 - 0.91**2) * aside
+    monkeypatch.setattr(multi_index, "SAMPLE_VECTORS", 150)
+    frame = spark.createDataFrame(list(enumerate(units.tolist())), "vec_id long, embedding array<float>")
+    found = multi_index.near_duplicate_vectors(frame).agg(F.sum("n_links")).first()[0]
+    true = (units @ units.T >= 0.9).sum() - len(units)
+    assert 0.98 * true <= found <= true
+
+
 @pytest.mark.parametrize("share", [0.4, 1.5, 2.0])
 def test_mix_meets_targets(spark, share):
     rng = np.random.default_rng(4)
