@@ -28,19 +28,22 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group: the one with the smallest doc_id."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    once = docs.join(kept.join(repeated, "doc_id", "left_anti"), "doc_id", "left_semi")
-    return once.unionByName(docs.join(kept.join(repeated, "doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    """Keep one document of each near-duplicate group: the one with the smallest doc_id.
+
+    Rows are told apart by a number of their own, so different texts stay when they share a doc_id
+    or have none. In a group, rows without a doc_id come last and equal ids are ordered by content.
+    """
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(*docs.columns).alias("content"))
+    rows = saved(docs.select("*", order.alias("_order"), F.monotonically_increasing_id().alias("_row")), "numbered-documents")
+    groups = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words=3, max_bits=3)
+    members = rows.select("_row", "_order").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
+    kept = members.groupBy("component_id").agg(F.min(F.struct("_order", "_row")).alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as its source's target weight asks, repeats as repeated rows."""
-    passes = mixing.mix(docs, jobs.SOURCE_WEIGHTS).where("passes > 0").select("doc_id", "passes").distinct()
-    taken = docs.join(passes, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("passes").cast("int"))))
-    return taken.select(*docs.columns)
+    return mixing.take(docs, jobs.SOURCE_WEIGHTS)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

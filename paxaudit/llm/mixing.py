@@ -48,6 +48,15 @@ def budgets(sizes: DataFrame, weights: Sequence[float], total_share: float, max_
     return levels.select("source", "source_size", target.alias("target"))
 
 
+def _hash(columns: Sequence[str], seed: int) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(*columns, F.lit(seed)), 64 - LEVEL_BITS * LEVELS)
+
+
+def _passes(max_passes: float) -> Column:
+    more = (F.col("_hash") < F.col("_threshold")) & (F.col("_full") < F.lit(max_passes))
+    return F.col("_full") + more.cast("int")
+
+
 def mix(
     docs: DataFrame, weights: Sequence[float], total_share: float = 1.5, max_passes: float = 2.0, seed: int = 11
 ) -> DataFrame:
@@ -59,10 +68,30 @@ def mix(
     empty table gives an empty result.
     """
     sized = saved(
-        docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
-                    F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 64 - LEVEL_BITS * LEVELS).alias("_hash")),
+        docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), _hash(["doc_id"], seed).alias("_hash")),
         "document-sizes",
     )
+    taken = spread_join(sized, _thresholds(sized, weights, total_share, max_passes), ["source"], "doc_id")
+    return taken.select("doc_id", "source", "size", "source_size", "target", _passes(max_passes).alias("passes"))
+
+
+def take(
+    docs: DataFrame, weights: Sequence[float], total_share: float = 1.5, max_passes: float = 2.0, seed: int = 11
+) -> DataFrame:
+    """The rows of ``docs`` that meet the sources' token targets, repeats as repeated rows.
+
+    Each row is drawn by a hash of all its columns, so rows without a doc_id or with a doc_id that
+    others share are drawn on their own.
+    """
+    hashed = docs.withColumn("_hash", _hash(docs.columns, seed))
+    sized = saved(hashed.select("source", word_count(F.col("text")).alias("size"), "_hash"), "document-sizes")
+    thresholds = _thresholds(sized, weights, total_share, max_passes).select("source", "_full", "_threshold")
+    drawn = spread_join(hashed, thresholds, ["source"], "_hash").withColumn("_passes", _passes(max_passes)).where("_passes > 0")
+    return drawn.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_passes").cast("int")))).select(*docs.columns)
+
+
+def _thresholds(sized: DataFrame, weights: Sequence[float], total_share: float, max_passes: float) -> DataFrame:
+    """Whole passes ``_full`` over each source, and the hash ``_threshold`` below which a row is taken once more."""
     targets = budgets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, total_share, max_passes)
     full = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     # open: tokens still to take below the threshold; prefix: hash of the boundary bucket so far
@@ -89,7 +118,4 @@ def mix(
         )
     # the last bucket is taken whole if that comes nearer to the target
     threshold = F.col("prefix") + F.when(2 * F.col("open") >= F.col("edge_tokens"), 1).otherwise(0)
-    thresholds = bounds.select("source", "source_size", "target", "full", threshold.alias("threshold"))
-    taken = spread_join(sized, thresholds, ["source"], "doc_id")
-    more = (F.col("_hash") < F.col("threshold")) & (F.col("full") < F.lit(max_passes))
-    return taken.select("doc_id", "source", "size", "source_size", "target", (F.col("full") + more.cast("int")).alias("passes"))
+    return bounds.select("source", "source_size", "target", F.col("full").alias("_full"), threshold.alias("_threshold"))
