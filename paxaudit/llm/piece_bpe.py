@@ -143,12 +143,13 @@ def load_model(path: str) -> PieceModel:
 
 
 def encode_and_decode(docs: DataFrame, model_path: str) -> DataFrame:
-    """Encode every whole text and decode the ids again: ``doc_id, ids binary, decoded string``.
+    """Encode every whole text and decode the ids again: ``doc_id, ids binary, decoded string, restored boolean``.
 
     ``ids`` holds little-endian unsigned 32-bit integers with the begin and end ids. A NULL text
-    counts as empty. One row per input row, in any order; other columns are ignored.
+    counts as empty. ``restored`` says whether the decoded text equals the input. One row per
+    input row, in any order; other columns are ignored.
     """
-    schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary()), ("decoded", pa.string())])
+    schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary()), ("decoded", pa.string()), ("restored", pa.bool_())])
 
     def run(batches):
         model = load_model(model_path)
@@ -156,9 +157,11 @@ def encode_and_decode(docs: DataFrame, model_path: str) -> DataFrame:
         def rows():
             for batch in batches:
                 for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                    ids = model.encode(text.as_py() or "")
-                    yield doc_id, ids, model.decode(ids)
+                    text = text.as_py() or ""
+                    ids = model.encode(text)
+                    decoded = model.decode(ids)
+                    yield doc_id, ids, decoded, decoded == text
 
         yield from record_batches(rows(), schema)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids binary, decoded string")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids binary, decoded string, restored boolean")

@@ -1,4 +1,4 @@
-"""Pipeline stages on rows whose doc_id is missing or repeated."""
+"""Pipeline stages on small rows: missing and repeated ids, texts that pieces cannot restore."""
 
 from __future__ import annotations
 
@@ -19,3 +19,9 @@ def test_texts_stay_without_a_doc_id_of_their_own(spark):
     taken = collections.Counter(map(tuple, corpus_pipeline.mix_sources(spark, kept, "").collect()))
     # source a is taken twice: its target exceeds two passes
     assert {row: n for row, n in taken.items() if row[2] == "a"} == {row: 2 for row in want if row[2] == "a"}
+
+
+def test_pieces_say_whether_the_text_is_restored(spark):
+    docs = spark.createDataFrame([(1, None), (2, "two  words"), (3, "a\u2581b")], "doc_id long, text string")
+    coded = corpus_pipeline.encode_pieces(spark, docs, "")
+    assert {r["doc_id"]: r["restored"] for r in coded.collect()} == {1: True, 2: True, 3: False}
