@@ -21,7 +21,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in a language that the labelled ones teach; texts without letters go."""
+    """Keep documents whose language can be told; texts without letters go.
+
+    A text in a language that the labelled documents don't teach counts as the most similar taught
+    one and stays.
+    """
     model = language.fit(docs)
     read = language.identify(docs, model, ("_language", "_confidence"))
     return read.where(F.col("_language") != language.UNDETERMINED).drop("_language", "_confidence")
