@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
@@ -102,3 +102,17 @@ def blocks(visits: DataFrame, key: str, limit: int) -> DataFrame:
     visitors = dealt.withColumn("home", F.lit(False)).withColumn("j", F.pmod(turn, F.col("_js")).cast("int"))
     visitors = visitors.withColumn("i", F.explode(every("_is")))
     return residents.unionByName(visitors).drop("_is", "_js")
+
+
+def numbered(rows: DataFrame, group: str, order: list[Column], name: str) -> DataFrame:
+    """Number the rows of each ``group`` from 0 in ``order`` as column ``name``.
+
+    The table is sorted over all tasks and written; only row counts per task and group are added up
+    afterwards, so no task holds a whole group. ``group`` holds no NULL.
+    """
+    placed = saved(rows.orderBy(group, *order).withColumn("_row", F.monotonically_increasing_id()), "sorted-rows")
+    placed = placed.withColumn("_task", F.shiftright("_row", 33))
+    counts = placed.groupBy(group, "_task").agg(F.min("_row").alias("_first"), F.count("*").alias("_count"))
+    before = Window.partitionBy(group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(group, "_task", (F.coalesce(F.sum("_count").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
+    return placed.join(starts, [group, "_task"]).withColumn(name, F.col("_row") + F.col("_shift")).drop("_row", "_task", "_shift")

@@ -10,11 +10,32 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import read_table, scratch_path
-from . import chat_trees, language, mixing, multi_index, ngram_lm, piece_bpe, quality, simhash, token_records, toxicity
+from . import (
+    chat_trees,
+    language,
+    merkle,
+    mixing,
+    multi_index,
+    ngram_lm,
+    phrases,
+    piece_bpe,
+    quality,
+    simhash,
+    token_records,
+    toxicity,
+    url_filter,
+)
 from .common import with_text_values
 
 TOXIC_FROM = 0.3
 SOURCE_WEIGHTS = (5, 2, 1)
+URL_RULES = [
+    ("allow", "org/"),
+    ("block", "example.org/es/"),
+    ("block", "example.org/en/1"),
+    ("allow", "com/fr/"),
+    ("block", "com/de/"),
+]
 
 
 def tokenizer_file(name: str) -> str:
@@ -106,3 +127,31 @@ def token_record_index(spark: SparkSession, data_dir: str) -> DataFrame:
     token_records.write_records(read_table(spark, data_dir, "documents"), path, tokenizer_file("byte_bpe_50k.json"), end_id=2)
     token_records.write_index(spark, path, f"{path}-index")
     return token_records.indexed_documents(spark, f"{path}-index").select("doc_id", "start", "n_tokens", "ids_crc32", "file", "offset", "length")
+
+
+def phrase_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language of the documents."""
+    return phrases.collocations(read_table(spark, data_dir, "documents").select("lang", "text"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests and proofs of every document, and whether the root still holds after tampering.
+
+    A third of the documents is tampered with: the letters A-Z of their texts are lower-cased.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    values = {name: F.col(name) for name in ("doc_id", "source", "lang", "n_chars", "text")}
+    tampered = values | {"text": F.translate("text", url_filter.UPPER, url_filter.LOWER)}
+    changed = F.when(in_fold(3, 0), merkle.record_digest(tampered.values()))
+    proved = merkle.prove(docs.select("doc_id", "lang", merkle.record_digest(values.values()).alias("leaf"), changed.alias("changed")), "lang", "doc_id")
+    root = F.coalesce(F.element_at("version", -1), merkle.folded(F.col("leaf"), F.col("path")))
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root",
+        F.sha2(F.replace(F.array_join("path", ""), F.lit(merkle.GAP), F.lit("")), 256).alias("proof_sha256"),
+        root.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def page_verdicts(pages: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Allow or block ``pages(page_id, url)`` by the address rules and a classifier taught by ``labelled(url, unwanted)``."""
+    judged = url_filter.judge(pages.select("page_id", "url"), URL_RULES, url_filter.fit(labelled))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "score")
