@@ -119,7 +119,7 @@ def _paths(nodes: DataFrame, above: DataFrame) -> DataFrame:
         return table.append_column("subroot", pa.array([subroot] * table.num_rows, pa.string()))
 
     kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in nodes.schema] + ["version array<string>"] * versions
-    above = above.select("tree", F.col("at").alias("block"), "path", "subroot")
+    above = above.select("tree", F.col("at").cast("long").alias("block"), "path", "subroot")  # both sides need one type
     return _blocks(nodes).groupBy("tree", "block").cogroup(above.groupBy("tree", "block")).applyInArrow(
         walk, ", ".join([*kinds, "path array<string>", "subroot string"]))
 

@@ -97,8 +97,10 @@ def plain_manifest(rows, value=lambda row: row):
 
 
 @pytest.mark.parametrize("sizes", [{"en": 1}, {None: 1, "en": 8, "de": 9}, {"en": 1300, None: 65, "": 2, "É": 1, "z": 513}])
-def test_manifest_equals_a_plain_tree(spark, sizes):
-    """Lone leaves, last runs of one node, several blocks, missing and repeated ids."""
+def test_manifest_equals_a_plain_tree(spark, request, sizes):
+    """Lone leaves, last runs of one node, several blocks, missing and repeated ids; many shuffle partitions."""
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = [(None if k == 1 else k // 2 if k < 9 else k, lang, f"T{k}" if k % 5 else None) for lang, n in sizes.items() for k in range(n)]
     docs = spark.createDataFrame([(*r, 7) for r in rows], "doc_id long, lang string, text string, size int").repartition(4)
     leaf = [merkle.record_digest([F.col("doc_id"), F.col("lang"), text]) for text in (F.col("text"), F.lower("text"))]
