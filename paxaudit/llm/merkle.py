@@ -145,7 +145,7 @@ def prove(leaves: DataFrame, group: str, order: str) -> DataFrame:
     Repeated rows are leaves of their own. Other columns pass through, except ones with the names
     above or ``tree``, ``at``, ``node`` and ``size``. An empty table gives an empty result.
     """
-    leaves = leaves.drop("subroot", "root", "path", "version", "tree", "at", "node", "size")
+    leaves = saved(leaves, "leaf-digests").drop("subroot", "root", "path", "version", "tree", "at", "node", "size")
     key = F.coalesce(F.concat(F.lit("1"), F.col(group)), F.lit("0"))
     rows = numbered(leaves.withColumn("tree", key), "tree", [F.asc_nulls_first(order), F.asc("leaf")], "at")
     sizes = rows.groupBy("tree").agg(F.count("*").alias("size"))
