@@ -4,7 +4,7 @@ A phrase that is frequent in the whole corpus is frequent in at least one shard,
 lowered to the shard's share of the words. So each shard is mined completely on its own, the
 shards' frequent phrases are united, and every shard then counts all candidates exactly.
 
-Shards hold a bounded number of words of one language. Candidates travel as 64-bit keys in ranges
+Shards hold a bounded number of words of one language. Candidates travel as short keys in ranges
 of bounded size; final counts are taken on the words themselves, so keys that collide do no harm.
 """
 
@@ -24,7 +24,9 @@ from .common import numbered, record_batches, saved
 from .ngram_lm import pack, unpack
 
 #: Words in one shard; keys of one range that the shards send, about.
-SHARD_WORDS, RANGE_KEYS = 1 << 21, 1 << 20
+SHARD_WORDS, RANGE_KEYS = 1 << 22, 1 << 20
+#: Bits of a phrase's key. Shorter keys travel cheaper but let more rare phrases pass as candidates.
+KEY_BITS = 48
 #: ASCII marks and line ends that no phrase crosses.
 BREAKS = re.compile(rb"[.,;:!?\x0A-\x0D]")
 
@@ -82,8 +84,9 @@ class Shard:
             found, first, at, counts = np.unique(pairs, return_index=True, return_inverse=True, return_counts=True)
             left, word = np.divmod(found, len(self.words))
             keys = word_keys[found] if n == 1 else _joined(keys[left], word_keys[word])
-            good = keep(keys, counts)
-            yield n, keys[good], counts[good], places[first[good]]
+            short = keys >> np.uint64(64 - KEY_BITS)
+            good = keep(short, counts)
+            yield n, short[good], counts[good], places[first[good]]
             # a longer phrase starts where this one is frequent, here and one word further on
             number = np.full(len(self.ids) + 1, -1)
             number[places] = np.where(good[at], at, -1)
@@ -129,7 +132,7 @@ def candidates(shards: DataFrame, max_words: int, min_count: int) -> DataFrame:
                     order = np.argsort(keys)
                     keys, counts = keys[order], counts[order].astype(np.uint32)
                     parts = max(1, -(-row["total"] * max_words // RANGE_KEYS))
-                    edges = np.searchsorted(keys, (np.arange(1, parts) * ((1 << 64) / parts)).astype(np.uint64))
+                    edges = np.searchsorted(keys, (np.arange(1, parts) * ((1 << KEY_BITS) / parts)).astype(np.uint64))
                     for part, (k, n) in enumerate(zip(np.split(keys, edges), np.split(counts, edges))):
                         if len(k) or support > 1:
                             yield row["lang"], part, row["shard"], support - 1, _sent(k), pack(n)
@@ -201,7 +204,7 @@ def collocations(
     an empty table gives an empty result.
     """
     shards = text_shards(docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text"), shard_words)
-    totals = shards.groupBy("lang").agg(F.sum("n_words").alias("total"))
+    totals = saved(shards.groupBy("lang").agg(F.sum("n_words").alias("total")), "language-sizes")
     found = saved(frequent_phrases(shards.join(totals, "lang"), max_words, min_count), "frequent-phrases")
     part = lambda name, count: found.select("lang", F.col("phrase").alias(name), F.col("a").alias(count))
 
