@@ -1,6 +1,6 @@
 """Classifiers on the prepared feature vector, scored as ``(row_id, score, y_pred)``.
 
-Learners are Spark ML estimators; where the study's learner has parameters Spark ML lacks,
+Boosted trees are fitted by :mod:`.boosting`, the other learners are Spark ML estimators; where the study's learner has parameters Spark ML lacks,
 the nearest available setting is used and the gap is stated in :data:`SUBSTITUTIONS`.
 
 The single tree and the forest are regression trees on the 0/1 label. Variance chooses the same
@@ -14,7 +14,6 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
-    GBTClassifier,
     LogisticRegression,
     MultilayerPerceptronClassifier,
 )
@@ -24,10 +23,10 @@ from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .boosting import Boost, boost
 from .features import FeatureSpec, feature_pipeline, fit_feature_spec
 
 SUBSTITUTIONS = {
-    "boosted_trees": "no L1/L2 leaf penalties in Spark ML's GBT; shrinkage and row subsampling regularize",
     "mlp": "Spark ML's perceptron uses sigmoid hidden units and L-BFGS; no dropout",
 }
 
@@ -79,18 +78,6 @@ def make_estimator(cfg: ModelConfig, n_train: int, n_features: int, label: str =
             seed=cfg.seed,
             **common,
         )
-    if cfg.kind == "boosted_trees":
-        return GBTClassifier(
-            maxIter=int(p.get("n_estimators", 800)),
-            maxDepth=int(p.get("max_depth", 5)),
-            stepSize=float(p.get("learning_rate", 0.05)),
-            subsamplingRate=float(p.get("subsample", 0.8)),
-            featureSubsetStrategy=str(p.get("colsample", "all")),
-            lossType="logistic",
-            maxBins=int(p.get("max_bins", 64)),
-            seed=cfg.seed,
-            **common,
-        )
     if cfg.kind == "mlp":
         h1, h2 = p.get("hidden", (32, 64))
         return MultilayerPerceptronClassifier(
@@ -105,6 +92,21 @@ def make_estimator(cfg: ModelConfig, n_train: int, n_features: int, label: str =
     raise ValueError(f"unknown model kind {cfg.kind!r}")
 
 
+def boost_settings(cfg: ModelConfig, rows: int = 2**62) -> Boost:
+    """Settings of a boosted fit on the training rows ranked up to ``rows``."""
+    p = cfg.params
+    return Boost(
+        rounds=int(p.get("n_estimators", 800)),
+        depth=int(p.get("max_depth", 5)),
+        rate=float(p.get("learning_rate", 0.05)),
+        row_share=float(p.get("subsample", 0.8)),
+        l1=float(p.get("reg_alpha", 0.0)),
+        l2=float(p.get("reg_lambda", 1.0)),
+        seed=cfg.seed,
+        rows=rows,
+    )
+
+
 def leaf_shares(tree: DecisionTreeRegressionModel, counts: dict[int, tuple[int, float]], min_split: int) -> list[float]:
     """The share of 1s for each leaf, after turning nodes below ``min_split`` rows into leaves.
 
@@ -135,6 +137,8 @@ def leaf_shares(tree: DecisionTreeRegressionModel, counts: dict[int, tuple[int,
 
 def fit_learner(cfg: ModelConfig, prepared: DataFrame, n_train: int, n_features: int, label: str = "liked") -> PipelineModel:
     """Fit the learner on prepared vectors; the result appends a ``probability`` vector."""
+    if cfg.kind == "boosted_trees":
+        return PipelineModel(stages=boost(prepared, [boost_settings(cfg)], label))
     fitted = make_estimator(cfg, n_train, n_features, label).fit(prepared)
     if cfg.kind not in ("decision_tree", "random_forest"):
         return PipelineModel(stages=[fitted])
