@@ -13,10 +13,14 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -112,6 +116,11 @@ def _received(data: bytes) -> np.ndarray:
     return np.cumsum(unpack(data, np.uint64), dtype=np.uint64)
 
 
+def _ranges(total: int, max_words: int) -> int:
+    """Key ranges of a language with ``total`` words."""
+    return max(1, -(-total * max_words // RANGE_KEYS))
+
+
 def candidates(shards: DataFrame, max_words: int, min_count: int) -> DataFrame:
     """``(shard, keys)``: the keys each shard has to count, in ranges.
 
@@ -131,7 +140,7 @@ def candidates(shards: DataFrame, max_words: int, min_count: int) -> DataFrame:
                     keys, counts = (np.concatenate(x) for x in zip(*found))
                     order = np.argsort(keys)
                     keys, counts = keys[order], counts[order].astype(np.uint32)
-                    parts = max(1, -(-row["total"] * max_words // RANGE_KEYS))
+                    parts = _ranges(row["total"], max_words)
                     edges = np.searchsorted(keys, (np.arange(1, parts) * ((1 << KEY_BITS) / parts)).astype(np.uint64))
                     for part, (k, n) in enumerate(zip(np.split(keys, edges), np.split(counts, edges))):
                         if len(k) or support > 1:
@@ -155,24 +164,36 @@ def candidates(shards: DataFrame, max_words: int, min_count: int) -> DataFrame:
 
 
 def frequent_phrases(shards: DataFrame, max_words: int, min_count: int) -> DataFrame:
-    """Exact counts ``(lang, phrase, n_words, a)`` of phrases of up to ``max_words`` words, single words included."""
-    schema = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n_words", pa.int32()), ("a", pa.int64())])
+    """Exact counts ``(lang, phrase, a)`` of phrases of up to ``max_words`` words, single words included.
+
+    Each shard sends its phrases sorted and compressed, one message for every range of keys.
+    """
+    counted = pa.schema([("lang", pa.string()), ("part", pa.int64()), ("phrases", pa.binary()), ("counts", pa.binary())])
+    summed = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("a", pa.int64())])
 
     def count(left: pa.Table, right: pa.Table) -> pa.Table:
         wanted = np.sort(np.concatenate([np.zeros(0, np.uint64), *(_received(k.as_py()) for k in right["keys"])]))
-        known = lambda keys, _: np.isin(keys, wanted)
-        parts = [schema.empty_table()]
+        known, rows = lambda keys, _: np.isin(keys, wanted), []
         for row in left.to_pylist():
-            shard = Shard(row["words"], row["ids"])
-            for n, _, counts, starts in shard.mine(max_words, known):
-                texts = pa.array([shard.phrase(s, n) for s in starts.tolist()], pa.binary()).cast(pa.string())
-                same = [pa.array([v] * len(texts), t) for v, t in ((row["lang"], pa.string()), (n, pa.int32()))]
-                parts.append(pa.Table.from_arrays([same[0], texts, same[1], pa.array(counts, pa.int64())], schema=schema))
-        return pa.concat_tables(parts)
+            shard, parts = Shard(row["words"], row["ids"]), _ranges(row["total"], max_words)
+            found = [(int(key) * parts >> KEY_BITS, shard.phrase(start, n), int(times))
+                     for n, keys, counts, starts in shard.mine(max_words, known) for key, times, start in zip(keys, counts, starts)]
+            for part, same in groupby(sorted(found), itemgetter(0)):
+                _, texts, counts = zip(*same)
+                rows.append((row["lang"], part, zstandard.compress(b"\n".join(texts)), pack(np.array(counts, np.uint32))))
+        return pa.Table.from_batches(record_batches(rows, counted, 1 << 30), schema=counted)
+
+    def add(table: pa.Table) -> pa.Table:
+        texts = [pa.array(zstandard.decompress(t.as_py()).split(b"\n")) for t in table["phrases"]]
+        counts = [pa.array(unpack(n.as_py(), np.uint32).astype(np.int64)) for n in table["counts"]]
+        sums = pa.table([pa.chunked_array(texts), pa.chunked_array(counts)], ["phrase", "a"]).group_by("phrase").aggregate([("a", "sum")])
+        sums = sums.filter(pc.greater_equal(sums["a_sum"], min_count))
+        lang = pa.array([table["lang"][0].as_py()] * sums.num_rows, pa.string())
+        return pa.Table.from_arrays([lang, sums["phrase"].cast(pa.string()), sums["a_sum"]], schema=summed)
 
     told = candidates(shards, max_words, min_count)
-    counted = shards.groupBy("shard").cogroup(told.groupBy("shard")).applyInArrow(count, "lang string, phrase string, n_words int, a long")
-    return counted.groupBy("lang", "phrase", "n_words").agg(F.sum("a").alias("a")).where(F.col("a") >= min_count)
+    sent = shards.groupBy("shard").cogroup(told.groupBy("shard")).applyInArrow(count, "lang string, part long, phrases binary, counts binary")
+    return sent.groupBy("lang", "part").applyInArrow(add, "lang string, phrase string, a long")
 
 
 def _from_word(phrase: Column, k: Column) -> tuple[Column, Column]:
@@ -206,6 +227,7 @@ def collocations(
     shards = text_shards(docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text"), shard_words)
     totals = saved(shards.groupBy("lang").agg(F.sum("n_words").alias("total")), "language-sizes")
     found = saved(frequent_phrases(shards.join(totals, "lang"), max_words, min_count), "frequent-phrases")
+    found = found.withColumn("n_words", F.regexp_count("phrase", F.lit(" ")) + 1)
     part = lambda name, count: found.select("lang", F.col("phrase").alias(name), F.col("a").alias(count))
 
     cuts = found.where("n_words > 1").withColumn("k", F.explode(F.sequence(F.lit(1), F.col("n_words") - 1)))
