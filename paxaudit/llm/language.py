@@ -58,10 +58,11 @@ def fit(labelled: DataFrame, per_language: int = 400, landmarks: int = 48, ridge
     """Learn languages from ``labelled(doc_id, text, lang)``.
 
     At most about ``per_language`` texts a language are used, the first ``landmarks`` of them as
-    landmarks. Rows without a language or without letters are ignored. Without any labelled text
-    the model knows no language.
+    landmarks. Rows without a language or without letters are ignored; texts that share a doc_id all
+    count for each of its languages. Without any labelled text the model knows no language.
     """
-    known = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang")
+    labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
+    known = labelled.select("doc_id", "lang")
     chosen = F.broadcast(label_sample(known, "lang", per_language, seed).select("doc_id", F.col("lang").alias("_lang")))
     schema = pa.schema([("doc_id", pa.int64()), ("lang", pa.string()), ("grams", pa.binary())])
 
@@ -97,6 +98,9 @@ def fit(labelled: DataFrame, per_language: int = 400, landmarks: int = 48, ridge
 
 
 def identify(docs: DataFrame, model: LanguageModel, names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
-    """Append the language of every whole text and its confidence; only the text is looked at."""
+    """Append the language of every whole text and its confidence; only the text is looked at.
+
+    Repeated rows get equal answers, other columns pass through, and an empty table stays empty.
+    """
     fields = [(names[0], "string", pa.string()), (names[1], "double", pa.float64())]
     return with_text_values(docs, lambda: model.predict, fields, BATCH_TEXTS)

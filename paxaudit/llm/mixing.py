@@ -98,12 +98,12 @@ def _thresholds(sized: DataFrame, weights: Sequence[float], total_share: float,
     bounds = targets.withColumn("full", full.cast("int")).withColumn("open", F.col("target") - F.col("full") * F.col("source_size"))
     bounds = saved(bounds.withColumn("prefix", F.lit(0).cast("long")), "budgets")
     for level in range(1, LEVELS + 1):
+        # only rows of the boundary bucket go on; the bounds hold one row a source
+        edges = bounds.select(F.col("source").alias("s"), "prefix", "open")
+        above = F.shiftright("_hash", LEVEL_BITS * (LEVELS - level + 1))
+        left = sized.join(edges, F.col("source").eqNullSafe(F.col("s")) & (above == F.col("prefix")))
         bucket = F.shiftright("_hash", LEVEL_BITS * (LEVELS - level))
-        histogram = sized.groupBy("source", bucket.alias("bucket")).agg(F.sum("size").alias("tokens"))
-        inside = histogram.join(
-            bounds.select(F.col("source").alias("s"), "prefix", "open"),
-            F.col("source").eqNullSafe(F.col("s")) & (F.shiftright("bucket", LEVEL_BITS) == F.col("prefix")),
-        )
+        inside = left.groupBy("source", bucket.alias("bucket"), "open").agg(F.sum("size").alias("tokens"))
         below = F.coalesce(F.sum("tokens").over(
             Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         edge = inside.withColumn("below", below).where("below <= open").groupBy("source").agg(

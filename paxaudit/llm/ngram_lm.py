@@ -70,10 +70,10 @@ def grams(words: np.ndarray, tokens: np.ndarray, first: np.ndarray, order: int):
 
 
 _BLOCK_KINDS = ("block long, tuning boolean, texts long, tokens long, learned_texts long, learned_tokens long, "
-                "doc_ids binary, lengths binary, learned binary, words binary, ids binary")
+                "doc_ids binary, named binary, lengths binary, learned binary, words binary, ids binary")
 _BLOCK_SCHEMA = pa.schema([("block", pa.int64()), ("tuning", pa.bool_()),
                            *((n, pa.int64()) for n in ("texts", "tokens", "learned_texts", "learned_tokens")),
-                           *((n, pa.binary()) for n in ("doc_ids", "lengths", "learned", "words", "ids"))])
+                           *((n, pa.binary()) for n in ("doc_ids", "named", "lengths", "learned", "words", "ids"))])
 
 
 def text_blocks(docs: DataFrame, training: Column) -> DataFrame:
@@ -82,12 +82,13 @@ def text_blocks(docs: DataFrame, training: Column) -> DataFrame:
     def packed(tuning: bool, held: list) -> tuple:
         ids, learned, tokens = zip(*held)
         lengths, learned = np.array([len(t) for t in tokens], np.int64), np.array(learned, np.uint8)
+        named = np.array([i is not None for i in ids], np.uint8)
         words, tokens, counts = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
         frequent = np.argsort(-counts, kind="stable")
         rank = np.empty_like(frequent)
         rank[frequent] = np.arange(len(words))
         return (uuid.uuid4().int >> 65, tuning, len(ids), len(tokens), int(learned.sum()), int(lengths[learned > 0].sum()),
-                pack(np.array(ids, np.int64)), pack(lengths), pack(learned), pack(words[frequent]),
+                pack(np.array([i or 0 for i in ids], np.int64)), pack(named), pack(lengths), pack(learned), pack(words[frequent]),
                 pack(rank[tokens].astype(np.uint32)))
 
     def run(batches):
@@ -246,12 +247,24 @@ def _learn_order(model: Model, blocks: DataFrame, counts: DataFrame) -> None:
     order_all = model.order
     found = blocks.where("tuning").groupBy("block").cogroup(counts.where("tuning").groupBy("block"))
     table = found.applyInArrow(ratios, "seen int, ratio int, n long").groupBy("seen", "ratio").agg(F.sum("n").alias("n")).toPandas()
-    weights = np.full(1100, 0.5)
-    weights[0] = 0.0
+    learned = {}
     for seen, part in table[table.seen > 0].groupby("seen"):
         ratio = np.where(part.ratio == ZERO_RATIO, 0.0, np.exp2(part.ratio / RATIO_STEPS))
-        weights[seen] = mixture_weight(ratio, part.n.to_numpy())
-    model.weights.append(weights)
+        learned[seen] = mixture_weight(ratio, part.n.to_numpy())
+    model.weights.append(weight_table(learned))
+
+
+def weight_table(learned: dict[int, float]) -> np.ndarray:
+    """Weights of all frequency buckets; one that wasn't learned takes the nearest learned one's.
+
+    Scoring counts the tuning texts too, so contexts may fall into a bucket above all learned ones.
+    """
+    weights, known = np.full(1100, 0.5), np.array(sorted(learned))
+    if len(known):
+        nearest = known[np.abs(np.arange(len(weights))[:, None] - known).argmin(axis=1)]
+        weights = np.array([learned[k] for k in nearest.tolist()])
+    weights[0] = 0.0
+    return weights
 
 
 def score_texts(docs: DataFrame, training: Column, order: int = 2) -> DataFrame:
@@ -262,7 +275,8 @@ def score_texts(docs: DataFrame, training: Column, order: int = 2) -> DataFrame:
     ``doc_id, n_tokens, n_known, train_tokens, base_score, score`` per row: known tokens occur in
     training, ``score`` is the model's log10 probability of the text, ``base_score`` that of an
     add-half unigram model. NULL and empty texts hold the end token only. Without training texts
-    every token gets the same probability.
+    every token gets the same probability. Rows with equal or missing ids are scored on their own,
+    and an empty table gives an empty result.
     """
     blocks = text_blocks(docs, training)
     tuned = F.col("tuning").cast("int")
@@ -287,9 +301,10 @@ def score_texts(docs: DataFrame, training: Column, order: int = 2) -> DataFrame:
             base = np.log10((known + 0.5) / (total + 0.5 * (model.words + 1)))
             p = np.log10(model.probabilities(block, fitted, tuned, all_counts=True))
             per_text = lambda x: np.add.reduceat(x, block.starts)
-            parts.append(pa.Table.from_arrays([pa.array(x) for x in (
-                unpack(row["doc_ids"], np.int64), block.lengths, per_text((known > 0).astype(np.int64)),
-                np.full(len(block.lengths), total), per_text(base), per_text(p))], schema=schema))
+            ids = pa.array(unpack(row["doc_ids"], np.int64), mask=unpack(row["named"], np.uint8) == 0)
+            parts.append(pa.Table.from_arrays([ids, *(pa.array(x) for x in (
+                block.lengths, per_text((known > 0).astype(np.int64)),
+                np.full(len(block.lengths), total), per_text(base), per_text(p)))], schema=schema))
         return pa.concat_tables(parts) if parts else schema.empty_table()
 
     kinds = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"

@@ -59,7 +59,8 @@ class ChunkedTokenizer:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker per core already
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # special strings inside texts are plain text
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(sorted(added, key=len, reverse=True)) or "(?!)")
         self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.merge, self.characters = self.tokenizer.model.tokenize, _byte_characters()
         self.code = "H" if self.dtype == "<u2" else "I"
@@ -67,7 +68,12 @@ class ChunkedTokenizer:
         self.older: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
-        """Ids of a whole text, packed as little-endian integers of ``dtype``."""
+        """Ids of a whole text, packed as little-endian integers of ``dtype``.
+
+        The library reads strings such as ``<|endoftext|>`` as one token; it gets such texts whole.
+        """
+        if self.special.search(text):
+            return array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         chunks = _CHUNKS.findall(text)
         if len(self.known) > CACHE_CHUNKS:
             self.older, self.known = self.known, {}  # chunks still in use move over when they are met
@@ -123,7 +129,8 @@ def write_records(docs: DataFrame, path: str, tokenizer_path: str, end_id: int)
     """Encode every whole text, append ``end_id`` and write the records to ``path`` by doc_id.
 
     Files follow each other in ascending doc_id order, and so do the records in a file; rows
-    without a doc_id come first, repeated ids stay together. A NULL text counts as empty.
+    without a doc_id come first, repeated ids stay together and each row is written. A NULL text
+    counts as empty, and an empty table gives no records.
     """
 
     schema = pa.schema([("record", pa.binary())])

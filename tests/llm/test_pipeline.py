@@ -25,3 +25,16 @@ def test_pieces_say_whether_the_text_is_restored(spark):
     docs = spark.createDataFrame([(1, None), (2, "two  words"), (3, "a\u2581b")], "doc_id long, text string")
     coded = corpus_pipeline.encode_pieces(spark, docs, "")
     assert {r["doc_id"]: r["restored"] for r in coded.collect()} == {1: True, 2: True, 3: False}
+
+
+def test_texts_stay_where_no_language_is_taught(spark):
+    docs = spark.createDataFrame([(1, "ein Text", None), (2, "12 34", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
+
+
+def test_all_stages_run_on_whole_tables(spark, small_dir):
+    """Every stage reads what the one before it kept, and ends in restorable token ids."""
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    out = corpus_pipeline.run(spark, small_dir)
+    assert out.columns == ["doc_id", "n_tokens", "ids", "restored"]
+    assert 0 < out.select("doc_id").distinct().count() < docs.count() and out.where("NOT restored").count() < out.count() / 10

@@ -10,6 +10,7 @@ import zlib
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -17,7 +18,7 @@ from paxaudit.llm import jobs, language, ngram_lm, piece_bpe, quality, token_rec
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # made-up texts with odd white space, control strings, repeats and rare characters
-ODD_TEXTS = [None, "", " ", "\n\t ", "a", "  two  spaces ", "<s> </s> [INST]", "x\x00y", "日本語 テスト 𝔘", "▁a▁▁b", "tab\tand\x85nel", "a." * 50, "É " * 40,
+ODD_TEXTS = [None, "", " ", "\n\t ", "a", "  two  spaces ", "<s> </s> [INST]", "end <|endoftext|> of text<|endoftext|>", "x\x00y", "日本語 テスト 𝔘", "▁a▁▁b", "tab\tand\x85nel", "a." * 50, "É " * 40,
              "one two three four five six\none two three four five six\n" * 4, "word " * 3000, "unbroken" * 4000, "a b c", "a b c"]
 
 
@@ -56,6 +57,64 @@ def test_mixture_weight_finds_the_maximum():
     assert gain(best) >= max(gain(w) for w in np.linspace(0.001, 0.999, 500)) - 1e-6
 
 
+def plain_scores(texts, order=2):
+    """Deleted interpolation by the definition, over ``(doc_id, words, learned)`` in plain Python."""
+    tuning = {i for i, _, learned in texts if learned and xxhash.xxh32_intdigest(str(i), 1) % ngram_lm.TUNING_SHARE == 0}
+    fitted, tuned = collections.Counter(), collections.Counter()
+    grams = lambda words, k, n: (None,) * (n - 1 > k) + tuple(words[max(0, k - n + 1) : k + 1])
+    for i, words, learned in texts:
+        for k in range(len(words) * learned):
+            (tuned if i in tuning else fitted).update(grams(words, k, n) for n in range(1, order + 1))
+            (tuned if i in tuning else fitted).update([("contexts", grams(words, k, n)[:-1]) for n in range(1, order + 1)])
+    distinct = {g for g in [*fitted, *tuned] if len(g) == 1}
+    weights = []
+
+    def steps(words, k, counts):
+        """Probability after each order, with the ratio and context count that its weight mixes in."""
+        p = 1 / (len(distinct) + 1)
+        for n in range(1, order + 1):
+            gram = grams(words, k, n)
+            seen = sum(c["contexts", gram[:-1]] for c in counts)
+            ratio = sum(c[gram] for c in counts) / seen if seen else 0.0
+            yield p, ratio, seen
+            w = weights[n - 1][seen.bit_length()] if n <= len(weights) else 0.0
+            p = w * ratio + (1 - w) * p
+        yield p, 0.0, 0
+
+    for n in range(order):
+        groups = collections.defaultdict(list)
+        for i, words, _ in texts:
+            for k in range(len(words) if i in tuning else 0):
+                p, ratio, seen = list(steps(words, k, [fitted]))[n]
+                groups[seen.bit_length()].append(ratio / p)
+        groups.pop(0, None)
+        learned = {b: ngram_lm.mixture_weight(np.array(r), np.ones(len(r))) for b, r in groups.items()}
+        weights.append([0.0, *(learned[min(learned, key=lambda x: (abs(x - b), x))] if learned else 0.5 for b in range(1, 64))])
+    return {i: sum(math.log10(list(steps(words, k, [fitted, tuned]))[-1][0]) for k in range(len(words))) for i, words, _ in texts}
+
+
+@pytest.mark.parametrize("size", [90, 110, 128, 150])
+def test_language_model_scores_equal_a_plain_computation(spark, size):
+    """Sizes on both sides of a power of two: counts for scoring exceed those that weights were learned on."""
+    texts = [(i, f"w{i % 7} the w{i % 5} the") for i in range(size)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    got = {r["doc_id"]: r["score"] for r in ngram_lm.score_texts(docs, F.col("doc_id") % 4 != 1).collect()}
+    want = plain_scores([(i, [*t.split(), "\n"], i % 4 != 1) for i, t in texts])
+    # learned ratios are rounded to an eighth of an octave
+    assert all(got[i] == pytest.approx(want[i], rel=0.02) for i in want)
+
+
+def test_rows_without_an_id_are_scored(spark):
+    docs = spark.createDataFrame([(None, "a b"), (None, None), (3, "a b"), (3, "a")], "doc_id long, text string")
+    rows = ngram_lm.score_texts(docs, F.lit(True)).collect()
+    assert sorted((r["doc_id"] or 0, r["n_tokens"]) for r in rows) == [(0, 1), (0, 3), (3, 2), (3, 3)]
+
+
+def test_language_learns_from_repeated_ids(spark):
+    docs = spark.createDataFrame([(1, None, "en"), (1, "the cat and the dog", "en"), (2, "der Hund und die Katze", "de")], "doc_id long, text string, lang string")
+    assert language.fit(docs).languages == ["de", "en"]
+
+
 def test_language_model_on_empty_table(spark, odd):
     assert ngram_lm.score_texts(odd.limit(0), F.lit(True)).count() == 0
 
@@ -78,7 +137,6 @@ def test_token_records_round_trip(spark, odd, scratch_dir):
     token_records.write_index(spark, os.path.join(scratch_dir, "records"), os.path.join(scratch_dir, "index"))
     rows = token_records.indexed_documents(spark, os.path.join(scratch_dir, "index")).orderBy("doc_id").collect()
     library, start = Tokenizer.from_file(path), 0
-    library.encode_special_tokens = True
     assert [r["doc_id"] for r in rows] == list(range(len(ODD_TEXTS)))
     for row, text in zip(rows, ODD_TEXTS):
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 2]
