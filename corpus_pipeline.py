@@ -24,9 +24,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep documents whose language can be told; texts without letters go.
 
     A text in a language that the labelled documents don't teach counts as the most similar taught
-    one and stays.
+    one and stays. Without any labelled document, every text with a letter stays.
     """
     model = language.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     read = language.identify(docs, model, ("_language", "_confidence"))
     return read.where(F.col("_language") != language.UNDETERMINED).drop("_language", "_confidence")
 
