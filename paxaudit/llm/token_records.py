@@ -59,8 +59,8 @@ class ChunkedTokenizer:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker per core already
         self.tokenizer = Tokenizer.from_file(path)
-        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.special = re.compile("|".join(sorted(added, key=len, reverse=True)) or "(?!)")
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.tokenizer.encode_special_tokens = True  # chunks hold none, so none are looked for
         self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.merge, self.characters = self.tokenizer.model.tokenize, _byte_characters()
         self.code = "H" if self.dtype == "<u2" else "I"
@@ -72,8 +72,11 @@ class ChunkedTokenizer:
 
         The library reads strings such as ``<|endoftext|>`` as one token; it gets such texts whole.
         """
-        if self.special.search(text):
-            return array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        if any(special in text for special in self.special):
+            self.tokenizer.encode_special_tokens = False
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            self.tokenizer.encode_special_tokens = True
+            return array(self.code, ids).tobytes()
         chunks = _CHUNKS.findall(text)
         if len(self.known) > CACHE_CHUNKS:
             self.older, self.known = self.known, {}  # chunks still in use move over when they are met
