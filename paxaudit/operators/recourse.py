@@ -44,6 +44,12 @@ def _state_cols(state: str, n: int) -> list[Column]:
     return [F.col(state)[i] for i in range(n)]
 
 
+def number_text(x: Column) -> Column:
+    """A value as text, whole numbers without a decimal part."""
+    num = x.try_cast("double")
+    return F.when(num.isNotNull() & (num == F.floor(num)), num.cast("long").cast("string")).otherwise(x.cast("string"))
+
+
 def clean_edges(transitions: DataFrame, features: Sequence[str]) -> DataFrame:
     """Edges of the listed features, self-loops dropped, the cheapest of repeated edges kept."""
     if transitions.filter(F.col("cost") < 0).limit(1).count() > 0:
@@ -62,24 +68,21 @@ def cheapest_recourse(
     df: DataFrame,
     features: Sequence[str],
     transitions: DataFrame,
-    scorer: Scorer,
+    scorer: Scorer | None = None,
     key: str = "row_id",
     max_rounds: int = 10_000,
+    mark: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Per row with a complete state: ``status``, ``cost`` and ``path`` (list of states).
 
     ``features`` columns are read as text (whole numbers without a decimal part). Status is
-    ``already_positive`` (cost 0, path of the start), ``found`` or ``unreachable``.
+    ``already_positive`` (cost 0, path of the start), ``found`` or ``unreachable``. In place of a
+    ``scorer``, ``mark`` appends ``pos`` to a whole table of states.
     """
     n = len(features)
     spark = df.sparkSession
 
-    def as_text(c: str) -> Column:
-        x = F.col(c)
-        num = x.cast("double")
-        return F.when(num.isNotNull() & (num == F.floor(num)), num.cast("long").cast("string")).otherwise(x.cast("string"))
-
-    rows = df.select(key, F.array(*[as_text(c) for c in features]).alias("start"))
+    rows = df.select(key, F.array(*[number_text(F.col(c)) for c in features]).alias("start"))
     rows = rows.filter(F.forall("start", lambda v: v.isNotNull()))
     starts = rows.select("start").distinct()
 
@@ -88,8 +91,8 @@ def cheapest_recourse(
     if edges.count() <= BROADCAST_EDGE_LIMIT:
         edges = F.broadcast(edges)
 
-    def positive(state: str) -> Column:
-        return F.coalesce(scorer(_state_cols(state, n)), F.lit(False))
+    def marked(states: DataFrame) -> DataFrame:
+        return mark(states) if mark else states.withColumn("pos", F.coalesce(scorer(_state_cols("state", n)), F.lit(False)))
 
     best = starts.select(
         "start",
@@ -97,8 +100,7 @@ def cheapest_recourse(
         F.lit(0.0).alias("cost"),
         F.array(F.col("start")).alias("path"),
     )
-    best = best.withColumn("pos", positive("state"))
-    best = cut_lineage(best)
+    best = cut_lineage(marked(best))
     frontier = best.filter(~F.col("pos"))
 
     for _ in range(max_rounds):
@@ -129,7 +131,7 @@ def cheapest_recourse(
         improved = joined.filter(F.col("b.cost").isNull() | (F.col("c.cost") < F.col("b.cost"))).select(
             "start", "state", F.col("c.cost").alias("cost"), F.col("c.path").alias("path")
         )
-        improved = cut_lineage(improved.withColumn("pos", positive("state")))
+        improved = cut_lineage(marked(improved))
         if improved.limit(1).count() == 0:
             break
         best = cut_lineage(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import features as fe
+from ..operators import model_recourse as mr
 from ..operators import models as mo
 from ..session import read_table, scratch_path
 from .profiling import training_rows
@@ -69,6 +70,13 @@ def mlp_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_and_score(spark, data_dir, "mlp")
 
 
+def fitted_model_recourse_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every respondent the cheapest rating changes after which the logistic regression says satisfied."""
+    model = mo.fit_model(training_rows(spark, data_dir), MODEL_CONFIGS["logistic_regression"])
+    rows, transitions = (read_table(spark, data_dir, name) for name in ("model_rows", "transitions"))
+    return mr.model_recourse(model.pipeline, rows, transitions, additive=True)
+
+
 def not_applicable_fill_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flagged feature set to 0 where its flag says the question was not asked."""
     rows = read_table(spark, data_dir, "model_rows")
