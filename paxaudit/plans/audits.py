@@ -11,6 +11,8 @@ from ..operators import audit as au
 from ..operators import cv_logs as cv
 from ..operators import evaluation as ev
 from ..operators import fairness as fa
+from ..operators import features as fe
+from ..operators import knn
 from ..operators import models as mo
 from ..operators import profile as pr
 from ..operators import roc
@@ -71,6 +73,23 @@ def random_search_cv_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{path}/fold_scores")
 
 
+def knn_grid_search_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold scores of 24 nearest-neighbour settings.
+
+    The best one is refitted, which means written down: its settings, the preparation fitted on all
+    training rows and their vectors.
+    """
+    train, cands = _train(spark, data_dir), tu.knn_grid()
+    path = scratch_path(spark, "knn-search")
+    tu.knn_fold_scores(train, cands, k=5, seed=SEED).write.mode("error").parquet(f"{path}/fold_scores")
+    scores = spark.read.parquet(f"{path}/fold_scores")
+    best = cands[tu.best_candidate(scores)[0]]
+    preparation = fe.feature_pipeline(fe.fit_feature_spec(train))
+    preparation.write().save(f"{path}/model/preparation")
+    knn.knn_inputs(preparation, train, train)[0].withColumn("params", F.lit(best.params_json)).write.mode("error").parquet(f"{path}/model/neighbours")
+    return scores
+
+
 def nested_cv_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outer-fold quality of a 3-fold inner logistic-regression search, 5 outer folds."""
     res = tu.nested_cv(_train(spark, data_dir), tu.logistic_grid(), 5, 3, SEED, 123).cache()

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from paxaudit.operators import features as fe
-from paxaudit.operators import knn
+from paxaudit.operators import knn, tuning
+from paxaudit.plans import audits
 from paxaudit.plans import modeling as plans
 from paxaudit.plans import profiling as prof
 
@@ -83,3 +84,33 @@ def test_exact_matches_take_all_the_weight(spark):
     assert row.score == 0.0 and row.y_pred == 0
     uniform = knn.exact_knn(query, train, k=3).first()
     assert uniform.score == pytest.approx(2 / 3)
+
+
+def test_every_vote_of_a_search_equals_a_plain_count(spark):
+    """Small rows with copies at distance 0 and ties; each vote is counted anew in Python."""
+    rng = np.random.default_rng(2)
+    train = [(i, rng.integers(0, 3, 2).astype(float).tolist(), float(rng.integers(0, 2))) for i in range(60)]
+    asked = [(i, rng.integers(0, 4, 2).astype(float).tolist(), int(rng.integers(0, 2))) for i in range(25)]
+    near = spark.createDataFrame(train, "tid long, vec array<double>, label double")
+    queries = spark.createDataFrame(asked, "qid long, vec array<double>, liked int")
+    grid = tuning.knn_grid(("manhattan",), (5, 12), ("uniform", "distance"))
+    found = knn.blocked_topk(queries.drop("liked"), near, 12, metric="manhattan")
+    got = {i: tuple(counts) for i, *counts in tuning.neighbour_counts(found, queries.select("qid", "liked"), grid)}
+    for c in grid:
+        counts = dict.fromkeys([(1, 1), (1, 0), (0, 1), (0, 0)], 0)  # (said, true)
+        for _, q, liked in asked:
+            ranked = sorted((sum(abs(a - b) for a, b in zip(q, v)), tid, label) for tid, v, label in train)[: c.config.params["n_neighbors"]]
+            if c.config.params["weights"] == "uniform":
+                votes = [(1.0, label) for _, _, label in ranked]
+            else:
+                votes = [(1.0, label) for d, _, label in ranked if d == 0] or [(1 / d, label) for d, _, label in ranked]
+            share = sum(w * label for w, label in votes) / sum(w for w, _ in votes)
+            counts[int(share > 0.5 + 1e-12), liked] += 1
+        assert got[c.index] == tuple(counts.values())
+
+
+def test_neighbour_search_scores_every_setting(spark, mid_dir):
+    rows = audits.knn_grid_search_table(spark, mid_dir).toPandas()
+    assert len(rows) == 24 * 5 * 6 == len(rows.drop_duplicates(["candidate", "fold", "metric"])) and rows.value.between(0, 1).all()
+    assert set(rows[rows.candidate == 13].params) == {'{"metric": "manhattan", "n_neighbors": 31, "weights": "distance"}'}
+    assert rows[rows.metric == "f1_macro"].groupby("candidate").value.mean().max() >= 0.70
