@@ -202,3 +202,8 @@ SELECT model, attribute, 'f1_macro' AS metric, 30 AS min_group_size,
   max(recall_positive) FILTER (WHERE n_objects >= 30) - min(recall_positive) FILTER (WHERE n_objects >= 30) AS recall_positive_gap
 FROM g GROUP BY model, attribute HAVING count(*) FILTER (WHERE n_objects >= 30) >= 2
 """
+
+
+def model_comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether any two models differ in holdout accuracy by more than chance, on the rows both scored."""
+    return ev.compare_models(read_table(spark, data_dir, "predictions"))

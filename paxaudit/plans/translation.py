@@ -78,3 +78,30 @@ def value_translation_table(spark: SparkSession, data_dir: str) -> DataFrame:
     kinds = read_table(spark, data_dir, "questionnaire").filter(F.col("kind").isin("category", "text")).select("name")
     cols = [r.name for r in kinds.collect() if r.name in responses.columns]
     return tr.translate_values(responses, cols, _glossary(spark, data_dir), _cache(spark, data_dir))
+
+
+def translation_coverage_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells per workbook sheet that glossary and cache translate, and those that wait for a translator."""
+    return tr.coverage(_cells(spark, data_dir), _glossary(spark, data_dir), _cache(spark, data_dir))
+
+
+TRANSLATION_COVERAGE_SQL = r"""
+WITH edited AS (SELECT source, regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(
+    regexp_replace(target, '^[\s\p{Z}\x{85}\x{0B}\x{1C}-\x{1F}]+|[\s\p{Z}\x{85}\x{0B}\x{1C}-\x{1F}]+$', '', 'g'),
+    '(?i)\bCia\. air\b', 'airline', 'g'), '(?i)\bair company\b', 'airline', 'g'),
+    '(?i)\bmaís\b', 'more', 'g'), '(?i)\bpiás\b', 'sinks', 'g'), '(?i)\bSwrviço\b', 'service', 'g') AS target
+  FROM translation_cache),
+t AS (SELECT *, regexp_replace(value, '^[\s\p{Z}\x{85}\x{0B}\x{1C}-\x{1F}]+|[\s\p{Z}\x{85}\x{0B}\x{1C}-\x{1F}]+$', '', 'g') AS trimmed FROM sheet_cells),
+k AS (SELECT t.*, g.target AS term, e.target AS edited,
+  CASE WHEN trimmed = '' OR trimmed LIKE '=%' THEN 'skipped'
+       WHEN trimmed NOT IN (SELECT source FROM glossary)
+        AND regexp_full_match(trimmed, '[\d\s\p{Z}.,:/+%-]+|[A-Z]{1,4}[0-9]{0,5}[A-Z]?') THEN 'skipped'
+       WHEN g.source IS NOT NULL THEN 'glossary' WHEN e.source IS NOT NULL THEN 'cached' ELSE 'waiting' END AS kind
+  FROM t LEFT JOIN glossary g ON t.value = g.source LEFT JOIN edited e ON t.value = e.source)
+SELECT workbook, sheet, coalesce(any_value(s.target), sheet) AS sheet_title, count(*) AS cells,
+  count(*) FILTER (kind = 'skipped') AS skipped_cells, count(*) FILTER (kind = 'glossary') AS glossary_cells,
+  count(*) FILTER (kind = 'cached') AS cached_cells, count(*) FILTER (kind = 'waiting') AS waiting_cells,
+  count(*) FILTER (kind = 'glossary' AND term <> value OR kind = 'cached' AND edited <> value) AS changed_cells,
+  count(DISTINCT value) FILTER (kind = 'waiting') AS waiting_texts
+FROM k LEFT JOIN glossary s ON k.sheet = s.source GROUP BY workbook, sheet
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,3 +103,22 @@ def test_roc_single_class_model_gives_no_rows(spark):
     df = _scored(spark, [("a", 1, 1, 1, 0.7), ("a", 2, 1, 1, 0.6), ("b", 3, 0, 0, 0.2), ("b", 4, 1, 1, 0.9)])
     assert {r.model for r in roc_curve(df).collect()} == {"b"}
     assert [r.roc_auc for r in roc_auc(df).collect()] == [1.0]
+
+
+def test_models_are_compared_on_shared_rows(spark):
+    rows = [(i, "a", int(i < 9), 1) for i in range(12)] + [(i, "b", int(i % 4 == 0), 1) for i in range(2, 12)] + [(99, "b", 1, 1), (98, "c", 1, 1), (2, "b", 0, 1)]
+    got = ev.compare_models(spark.createDataFrame(rows, "row_id long, model string, y_pred int, y_true int")).collect()
+    # a alone is right on 2, 3, 5, 6 and 7; both on 4 and 8; none on 9, 10 and 11
+    assert [tuple(r) for r in got] == [("a", "b", 10, 2, 5, 0, 3, 0.5, pytest.approx(2 / 2**5))]
+
+
+def test_sign_test_equals_exact_sums():
+    for worse, differing in [(0, 0), (0, 1), (3, 7), (5, 10), (40, 100), (450, 1000)]:
+        exact = min(1.0, 2 * sum(math.comb(differing, k) for k in range(worse + 1)) / 2**differing)
+        assert ev.sign_test(worse, differing) == pytest.approx(exact, rel=1e-9)
+    assert 0 < ev.sign_test(4_990_000, 10_000_000) < 1
+
+
+def test_comparison_has_every_pair(spark, small_dir):
+    rows = plans.model_comparison_report(spark, small_dir).collect()
+    assert len(rows) == 15 and all(r.model_a < r.model_b and r.n_shared == r[3] + r[4] + r[5] + r[6] and 0 <= r.p_value <= 1 for r in rows)

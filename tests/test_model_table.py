@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from paxaudit.operators import cv_logs
 from paxaudit.operators import recourse as rc
 from paxaudit.operators import sampling as sm
 from paxaudit.plans import model_table as mt
@@ -147,3 +148,11 @@ def test_performance_history_ends_in_the_upserted_table(spark, small_dir):
     for _, g in hist.groupby("model"):
         assert sorted(g.run_seq) == list(range(1, len(g) + 1))
         assert g.sort_values("run_seq").f1_macro_change.isna().iloc[0]
+
+
+def test_a_latest_run_without_a_winner_replaces_the_older_one(spark):
+    rows = [(run, "knn", c, "{}", f, "f1_macro", value, run) for run, value in ((1, 0.5), (2, None)) for c in (0, 1) for f in (0, 1)]
+    kinds = "run_id long, model string, candidate int, params string, fold int, metric string, value double, finished_at int"
+    scores = spark.createDataFrame(rows, kinds).withColumns({n: F.lit(1.0) for n in ("fit_seconds", "score_seconds")})
+    latest = cv_logs.latest_performance(cv_logs.run_performance(scores)).collect()
+    assert [(r.model, r.run_id, r.mean_cv_f1_macro) for r in latest] == [("knn", 2, None)]

@@ -17,6 +17,21 @@ def test_post_edit_matches_sql(spark, data_root, folder):
     assert_same_rows(plans.translation_post_edit_table(spark, d), plans.TRANSLATION_POST_EDIT_SQL, d)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_coverage_matches_sql(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    assert_same_rows(plans.translation_coverage_table(spark, d), plans.TRANSLATION_COVERAGE_SQL, d)
+
+
+def test_coverage_of_odd_texts(spark):
+    texts = ["Sim", " Sim", "sim", "Sim ", "Sim ", "4,5 %", "Q21", "SBGR", "ABCDEF", "", " \u00a0", "=A1", "12", "12", "raw", "kept"]
+    cells = spark.createDataFrame([("w", "Aba", i, 1, t) for i, t in enumerate(texts)], "workbook string, sheet string, row int, col int, value string")
+    terms = spark.createDataFrame([("Sim", "Yes"), ("Aba", "Tab"), ("12", "twelve")], "source string, target string")
+    cache = spark.createDataFrame([("raw", " air company "), ("kept", "kept"), ("Sim", "no")], "source string, target string")
+    # skipped: 4,5 %, Q21, SBGR, two blanks, a formula; waiting: " Sim", "sim", two of "Sim " and ABCDEF
+    assert [tuple(r) for r in tr.coverage(cells, terms, cache).collect()] == [("w", "Aba", "Tab", 16, 6, 3, 2, 5, 4, 4)]
+
+
 def test_post_edit_idempotent(spark, small_dir):
     once = plans.translation_post_edit_table(spark, small_dir)
     twice = once.select(tr.post_edit("target").alias("t"), "target")
