@@ -1,7 +1,7 @@
 """Classifiers on the prepared feature vector, scored as ``(row_id, score, y_pred)``.
 
-Boosted trees are fitted by :mod:`.boosting`, the other learners are Spark ML estimators; where the study's learner has parameters Spark ML lacks,
-the nearest available setting is used and the gap is stated in :data:`SUBSTITUTIONS`.
+Boosted trees and neural networks are fitted by :mod:`.boosting` and :mod:`.neural`, the other
+learners are Spark ML estimators.
 
 The single tree and the forest are regression trees on the 0/1 label. Variance chooses the same
 splits as Gini impurity, and a leaf predicts its share of 1s; classification trees would merge
@@ -13,10 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import (
-    LogisticRegression,
-    MultilayerPerceptronClassifier,
-)
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, RandomForestRegressor
@@ -25,10 +22,7 @@ from pyspark.sql import functions as F
 
 from .boosting import Boost, boost
 from .features import FeatureSpec, feature_pipeline, fit_feature_spec
-
-SUBSTITUTIONS = {
-    "mlp": "Spark ML's perceptron uses sigmoid hidden units and L-BFGS; no dropout",
-}
+from .neural import Network, train_networks
 
 
 @dataclass
@@ -78,17 +72,6 @@ def make_estimator(cfg: ModelConfig, n_train: int, n_features: int, label: str =
             seed=cfg.seed,
             **common,
         )
-    if cfg.kind == "mlp":
-        h1, h2 = p.get("hidden", (32, 64))
-        return MultilayerPerceptronClassifier(
-            layers=[n_features, int(h1), int(h2), 2],
-            maxIter=int(p.get("epochs", 80)),
-            blockSize=int(p.get("batch_size", 1024)),
-            stepSize=float(p.get("learning_rate", 0.0002)),
-            solver="l-bfgs",
-            seed=cfg.seed,
-            **common,
-        )
     raise ValueError(f"unknown model kind {cfg.kind!r}")
 
 
@@ -107,6 +90,19 @@ def boost_settings(cfg: ModelConfig, rows: int = 2**62) -> Boost:
     )
 
 
+def network_settings(cfg: ModelConfig) -> Network:
+    p = cfg.params
+    return Network(
+        hidden=(int(p.get("hidden1", 32)), int(p.get("hidden2", 64))),
+        dropout=(float(p.get("dropout1", 0.0)), float(p.get("dropout2", 0.0))),
+        epochs=int(p.get("epochs", 80)),
+        batch=int(p.get("batch_size", 1024)),
+        rate=float(p.get("lr", 0.0002)),
+        decay=float(p.get("weight_decay", 0.0001)),
+        seed=cfg.seed,
+    )
+
+
 def leaf_shares(tree: DecisionTreeRegressionModel, counts: dict[int, tuple[int, float]], min_split: int) -> list[float]:
     """The share of 1s for each leaf, after turning nodes below ``min_split`` rows into leaves.
 
@@ -139,6 +135,8 @@ def fit_learner(cfg: ModelConfig, prepared: DataFrame, n_train: int, n_features:
     """Fit the learner on prepared vectors; the result appends a ``probability`` vector."""
     if cfg.kind == "boosted_trees":
         return PipelineModel(stages=boost(prepared, [boost_settings(cfg)], label))
+    if cfg.kind == "mlp":
+        return PipelineModel(stages=train_networks(prepared, [network_settings(cfg)], label))
     fitted = make_estimator(cfg, n_train, n_features, label).fit(prepared)
     if cfg.kind not in ("decision_tree", "random_forest"):
         return PipelineModel(stages=[fitted])

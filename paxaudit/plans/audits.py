@@ -63,16 +63,25 @@ def grid_search_cv_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{path}/fold_scores")
 
 
-def random_search_cv_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-fold scores of 10 seeded draws from a 27-point boosted-trees grid; best refitted."""
-    cands = tu.draw_candidates(tu.boosted_grid(), 10, SEED)
-    scores, best, model = tu.search(_train(spark, data_dir), cands, k=5, seed=SEED)
-    path = scratch_path(spark, "random-search")
+def _random_search(spark: SparkSession, data_dir: str, grid: list[tu.Candidate], draws: int, name: str) -> DataFrame:
+    """Five-fold scores of seeded draws from a grid; writes them and the refitted best model."""
+    scores, best, model = tu.search(_train(spark, data_dir), tu.draw_candidates(grid, draws, SEED), k=5, seed=SEED)
+    path = scratch_path(spark, name)
     scores.write.mode("error").parquet(f"{path}/fold_scores")
     model.save(f"{path}/model")
     return spark.read.parquet(f"{path}/fold_scores")
 
 
+def random_search_cv_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold scores of 10 seeded draws from a 27-point boosted-trees grid; best refitted."""
+    return _random_search(spark, data_dir, tu.boosted_grid(), 10, "random-search")
+
+
+def mlp_random_search_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold scores of 20 seeded draws from the neural network grid; best refitted."""
+    return _random_search(spark, data_dir, tu.network_grid(), 20, "network-search")
+
+
 def knn_grid_search_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold scores of 24 nearest-neighbour settings.
 

@@ -24,7 +24,7 @@ MODEL_CONFIGS = {
     "boosted_trees": mo.ModelConfig(
         "boosted_trees", {"n_estimators": 800, "max_depth": 5, "learning_rate": 0.05, "subsample": 0.8}
     ),
-    "mlp": mo.ModelConfig("mlp", {"hidden": (32, 64), "epochs": 80, "batch_size": 1024, "learning_rate": 0.0002}),
+    "mlp": mo.ModelConfig("mlp", {"hidden1": 32, "hidden2": 64, "epochs": 80, "batch_size": 1024, "lr": 0.0002}),
 }
 
 
@@ -66,7 +66,7 @@ def boosted_trees_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mlp_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two-hidden-layer perceptron (32, 64); holdout scores."""
+    """Network with two ReLU layers (32 and 64 units); holdout scores."""
     return fit_and_score(spark, data_dir, "mlp")
 
 
