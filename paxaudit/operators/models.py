@@ -103,8 +103,8 @@ def network_settings(cfg: ModelConfig) -> Network:
     )
 
 
-def leaf_shares(tree: DecisionTreeRegressionModel, counts: dict[int, tuple[int, float]], min_split: int) -> list[float]:
-    """The share of 1s for each leaf, after turning nodes below ``min_split`` rows into leaves.
+def leaf_shares(tree: DecisionTreeRegressionModel, counts: dict[int, tuple[int, float]], min_split: int, max_depth: int = 30) -> list[float]:
+    """The share of 1s for each leaf, after turning nodes at ``max_depth`` or below ``min_split`` rows into leaves.
 
     ``counts`` holds ``(rows, ones)`` per leaf number. Trees grow from the top, so cutting a small
     node's branches equals never splitting it; its leaves then all carry the node's own share.
@@ -123,7 +123,7 @@ def leaf_shares(tree: DecisionTreeRegressionModel, counts: dict[int, tuple[int,
             middle, left_rows, left_ones = settle(first, depth + 1)
             after, right_rows, right_ones = settle(middle, depth + 1)
             rows, ones = left_rows + right_rows, left_ones + right_ones
-        if rows and (after == first + 1 or rows < min_split):
+        if rows and (after == first + 1 or rows < min_split or depth >= max_depth):
             shares[first:after] = [ones / rows] * (after - first)
         return after, rows, ones
 

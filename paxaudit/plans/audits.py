@@ -82,6 +82,15 @@ def mlp_random_search_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _random_search(spark, data_dir, tu.network_grid(), 20, "network-search")
 
 
+def decision_tree_grid_search_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold scores of 80 single-tree settings; writes them and the refitted best model."""
+    train, cands, path = _train(spark, data_dir), tu.tree_grid(), scratch_path(spark, "tree-search")
+    tu.tree_fold_scores(train, cands, k=5, seed=SEED).write.mode("error").parquet(f"{path}/fold_scores")
+    scores = spark.read.parquet(f"{path}/fold_scores")
+    mo.fit_model(train, cands[tu.best_candidate(scores)[0]].config).save(f"{path}/model")
+    return scores
+
+
 def knn_grid_search_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold scores of 24 nearest-neighbour settings.
 

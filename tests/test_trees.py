@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from paxaudit.functions.metrics import count_columns
 from paxaudit.operators import evaluation as ev
+from paxaudit.operators import features as fe
 from paxaudit.operators import models as mo
-from paxaudit.operators import roc
+from paxaudit.operators import roc, tuning
+from paxaudit.plans import audits
 from paxaudit.plans.modeling import MODEL_CONFIGS, holdout_rows
 from paxaudit.plans.profiling import training_rows
 
@@ -53,6 +56,25 @@ def test_nodes_below_the_minimum_become_leaves():
     assert mo.leaf_shares(_Tree, counts, 401) == [0.6, 0.6, 0.6]
 
 
+def test_cut_trees_score_like_trees_grown_alone(spark, mid_dir):
+    train, held = training_rows(spark, mid_dir), holdout_rows(spark, mid_dir)
+    prep = fe.feature_pipeline(fe.fit_feature_spec(train))
+    prepared, asked = (prep.transform(df).select("features", F.col("liked").cast("double").alias("liked")).cache() for df in (train, held))
+    cands = [c for c in tuning.tree_grid() if c.config.params["min_samples_leaf"] == 10 and c.index in (0, 3, 65)]
+    cands.append(tuning.Candidate(99, mo.ModelConfig("decision_tree", {"max_depth": 3, "min_samples_leaf": 10, "min_samples_split": 100})))
+    for (index, *counts), c in zip(tuning.cut_tree_counts(prepared, asked, cands), cands, strict=True):
+        alone = mo.fit_learner(c.config, prepared, 0, 0).transform(asked)
+        said = (vector_to_array("probability")[1] >= 0.5).cast("int")
+        assert (index, *counts) == (c.index, *alone.agg(*count_columns(F.col("liked"), said)).first())
+
+
+def test_tree_search_scores_every_setting(spark, mid_dir):
+    rows = audits.decision_tree_grid_search_table(spark, mid_dir).toPandas()
+    assert len(rows) == 80 * 5 * 6 == len(rows.drop_duplicates(["candidate", "fold", "metric"])) and rows.value.between(0, 1).all()
+    assert set(rows[rows.candidate == 17].params) == {'{"max_depth": 16, "min_samples_leaf": 10, "min_samples_split": 200}'}
+    assert rows[rows.metric == "f1_macro"].groupby("candidate").value.mean().max() >= 0.70
+
+
 def test_forest_scores_average_its_leaf_shares(spark, small_dir):
     train = training_rows(spark, small_dir)
     cfg = mo.ModelConfig("random_forest", {"n_estimators": 20, "max_depth": 5})
