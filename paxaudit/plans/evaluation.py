@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import evaluation as ev
 from ..operators import fairness as fa
 from ..operators import roc
+from ..operators.calibration import score_reliability
 from ..session import read_table
 from .sqlparts import METRIC_SQL, PER_CLASS_SQL, counts_sql
 
@@ -207,3 +208,8 @@ FROM g GROUP BY model, attribute HAVING count(*) FILTER (WHERE n_objects >= 30)
 def model_comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether any two models differ in holdout accuracy by more than chance, on the rows both scored."""
     return ev.compare_models(read_table(spark, data_dir, "predictions"))
+
+
+def score_reliability_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's corrected probabilities by score range, with its miscalibration."""
+    return score_reliability(read_table(spark, data_dir, "predictions"))

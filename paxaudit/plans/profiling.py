@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import profile as pr
+from ..operators.cleaning import clean_blanks
+from ..operators.drift import answer_drift
 from ..session import read_table
+from ..streaming.responses import survey_month
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,3 +147,12 @@ RATING_SATISFACTION_PROFILE_SQL = (
     "SELECT v.column_name, round(x)::INTEGER AS rating, count(*)::BIGINT AS n_rows, avg(liked::DOUBLE) AS liked_share "
     "FROM v JOIN r ON v.column_name = r.column_name AND r.is_rating WHERE x IS NOT NULL GROUP BY ALL"
 )
+
+
+def answer_drift_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per question and quarter, how far the answers depart from all earlier quarters."""
+    rows = clean_blanks(read_table(spark, data_dir, "responses").dropDuplicates(["source_file", "row_no"]))
+    kinds = {r["name"]: r.kind for r in read_table(spark, data_dir, "questionnaire").select("name", "kind").collect()}
+    asked = lambda *wanted: [c for c in rows.columns if kinds.get(c) in wanted]
+    quarter = F.trunc(survey_month(F.col("survey_date")), "quarter")
+    return answer_drift(rows, quarter, asked("category", "duration"), asked("rating", "label")).withColumnRenamed("period", "quarter")
