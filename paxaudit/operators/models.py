@@ -1,11 +1,11 @@
 """Classifiers on the prepared feature vector, scored as ``(row_id, score, y_pred)``.
 
-Boosted trees and neural networks are fitted by :mod:`.boosting` and :mod:`.neural`, the other
-learners are Spark ML estimators.
+Forests, boosted trees and neural networks are fitted by :mod:`.forest`, :mod:`.boosting` and
+:mod:`.neural`, the other learners are Spark ML estimators.
 
-The single tree and the forest are regression trees on the 0/1 label. Variance chooses the same
-splits as Gini impurity, and a leaf predicts its share of 1s; classification trees would merge
-neighbouring leaves that lean to the same class and so blur the scores.
+The single tree is a regression tree on the 0/1 label. Variance chooses the same splits as Gini
+impurity, and a leaf predicts its share of 1s; a classification tree would merge neighbouring leaves
+that lean to the same class and so blur the scores.
 """
 
 from __future__ import annotations
@@ -16,12 +16,13 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .boosting import Boost, boost
 from .features import FeatureSpec, feature_pipeline, fit_feature_spec
+from .forest import Forest, fit_forest
 from .neural import Network, train_networks
 
 
@@ -59,19 +60,6 @@ def make_estimator(cfg: ModelConfig, n_train: int, n_features: int, label: str =
             seed=cfg.seed,
             **common,
         )
-    if cfg.kind == "random_forest":
-        return RandomForestRegressor(
-            numTrees=int(p.get("n_estimators", 700)),
-            maxDepth=int(p.get("max_depth", 14)),
-            minInstancesPerNode=int(p.get("min_samples_leaf", 5)),
-            featureSubsetStrategy=str(p.get("max_features", "sqrt")),
-            bootstrap=True,
-            subsamplingRate=1.0,
-            impurity="variance",
-            maxBins=int(p.get("max_bins", 64)),
-            seed=cfg.seed,
-            **common,
-        )
     raise ValueError(f"unknown model kind {cfg.kind!r}")
 
 
@@ -90,6 +78,18 @@ def boost_settings(cfg: ModelConfig, rows: int = 2**62) -> Boost:
     )
 
 
+def forest_settings(cfg: ModelConfig) -> Forest:
+    p = cfg.params
+    return Forest(
+        trees=int(p.get("n_estimators", 700)),
+        depth=int(p.get("max_depth", 14)),
+        leaf=int(p.get("min_samples_leaf", 5)),
+        split=int(p.get("min_samples_split", 2)),
+        features=p.get("max_features", "sqrt"),
+        seed=cfg.seed,
+    )
+
+
 def network_settings(cfg: ModelConfig) -> Network:
     p = cfg.params
     return Network(
@@ -135,17 +135,17 @@ def fit_learner(cfg: ModelConfig, prepared: DataFrame, n_train: int, n_features:
     """Fit the learner on prepared vectors; the result appends a ``probability`` vector."""
     if cfg.kind == "boosted_trees":
         return PipelineModel(stages=boost(prepared, [boost_settings(cfg)], label))
+    if cfg.kind == "random_forest":
+        return PipelineModel(stages=[fit_forest(prepared, forest_settings(cfg), label)])
     if cfg.kind == "mlp":
         return PipelineModel(stages=train_networks(prepared, [network_settings(cfg)], label))
     fitted = make_estimator(cfg, n_train, n_features, label).fit(prepared)
-    if cfg.kind not in ("decision_tree", "random_forest"):
+    if cfg.kind != "decision_tree":
         return PipelineModel(stages=[fitted])
-    share = "prediction"
-    if cfg.kind == "decision_tree":
-        per_leaf = fitted.transform(prepared).groupBy("leaf").agg(F.count("*").alias("n"), F.sum(label).alias("ones"))
-        counts = {int(r.leaf): (r.n, r.ones) for r in per_leaf.collect()}
-        shares = leaf_shares(fitted, counts, int(cfg.params.get("min_samples_split", 2)))
-        share = f"element_at(array({', '.join(f'{x!r}D' for x in shares)}), CAST(leaf AS INT) + 1)"
+    per_leaf = fitted.transform(prepared).groupBy("leaf").agg(F.count("*").alias("n"), F.sum(label).alias("ones"))
+    counts = {int(r.leaf): (r.n, r.ones) for r in per_leaf.collect()}
+    shares = leaf_shares(fitted, counts, int(cfg.params.get("min_samples_split", 2)))
+    share = f"element_at(array({', '.join(f'{x!r}D' for x in shares)}), CAST(leaf AS INT) + 1)"
     split = SQLTransformer(statement=f"SELECT *, 1 - {share} AS share_0, {share} AS share_1 FROM __THIS__")
     return PipelineModel(stages=[fitted, split, VectorAssembler(inputCols=["share_0", "share_1"], outputCol="probability")])
 

@@ -77,6 +77,11 @@ def random_search_cv_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _random_search(spark, data_dir, tu.boosted_grid(), 10, "random-search")
 
 
+def random_forest_random_search_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold scores of 50 seeded draws from the forest grid; best refitted."""
+    return _random_search(spark, data_dir, tu.forest_grid(), 50, "forest-search")
+
+
 def mlp_random_search_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold scores of 20 seeded draws from the neural network grid; best refitted."""
     return _random_search(spark, data_dir, tu.network_grid(), 20, "network-search")
