@@ -1,6 +1,6 @@
 """Build the full and class-balanced model tables and their manifest from raw survey answers.
 
-Flow: clean blanks, label (rows without a numeric score dropped), route, recode free text and
+Flow: name the columns in English, clean blanks, label (rows without a numeric score dropped), route, recode free text and
 durations, drop identifier and leakage columns, number the rows, fork a balanced copy, then per
 table type numeric answers (with not-asked flags), recode code lists and translate the remaining
 text. Only per-column summaries and class counts reach the driver; both tables are written.
@@ -38,8 +38,28 @@ def _duration(c: str) -> F.Column:
     )
 
 
+def name_columns(answers: DataFrame, questionnaire: DataFrame) -> DataFrame:
+    """Columns that carry a question's header or alias get the question's name; all others stay.
+
+    ``<header> is applicable`` becomes ``<name>_is_applicable``. Where several columns stand for one
+    question, a row takes its first answer among them, that of the column already so named before others.
+    """
+    named = {}
+    for q in questionnaire.select("name", "header", "alias").collect():
+        for header in (q.alias, q.header):
+            if header:
+                named |= {header: q["name"], f"{header} is applicable": f"{q['name']}_is_applicable"}
+    sources: dict[str, list[str]] = {}
+    for c in answers.columns:
+        sources.setdefault(named.get(c, c), []).append(c)
+    column = lambda c: F.col("`" + c.replace("`", "``") + "`")
+    order = lambda name, found: sorted(found, key=lambda c: c != name)
+    return answers.select(*[F.coalesce(*map(column, order(name, found))).alias(name) for name, found in sources.items()])
+
+
 def prepare_rows(responses: DataFrame, questionnaire: DataFrame) -> DataFrame:
     """Cleaned, labelled, routed, recoded answers with a dense ``row_id``; identifiers dropped."""
+    responses = name_columns(responses, questionnaire)
     rules = rt.rules_from_questionnaire(questionnaire)
     q = questionnaire.select("name", "kind", "dropped").collect()
     dropped = {r.name for r in q if r.dropped}
