@@ -175,3 +175,9 @@ def test_bucketed_medians_are_exact(spark, n_buckets):
     assert got["b"] == pytest.approx(float(np.median(b)), abs=0)
     assert got["c"] == 3.0
     assert "d" not in got
+
+
+def test_imputed_cells_are_made_after_the_join(spark, small_dir):
+    """A join of cells instead of rows would broadcast millions of them, as their file is small."""
+    plan = plans.median_imputation_table(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan and "Join" not in plan[: plan.index("Generate explode")]
