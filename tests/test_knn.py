@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from paxaudit.operators import features as fe
@@ -114,3 +115,19 @@ def test_neighbour_search_scores_every_setting(spark, mid_dir):
     assert len(rows) == 24 * 5 * 6 == len(rows.drop_duplicates(["candidate", "fold", "metric"])) and rows.value.between(0, 1).all()
     assert set(rows[rows.candidate == 13].params) == {'{"metric": "manhattan", "n_neighbors": 31, "weights": "distance"}'}
     assert rows[rows.metric == "f1_macro"].groupby("candidate").value.mean().max() >= 0.70
+
+
+@pytest.mark.parametrize("metric", ["euclidean", "manhattan"])
+def test_a_streamed_block_gives_the_nearest_rows_only(metric):
+    """Made-up vectors with copies, in small batches: one answer of k rows per query for the whole block."""
+    rng = np.random.default_rng(5)
+    vecs = np.hstack([rng.integers(0, 3, (330, 3)), rng.normal(size=(330, 1)).round(1)])
+    vecs[200:260] = vecs[100:160]
+    trains = np.arange(330) >= 30
+    table = pa.table({"cell": np.zeros(330, np.int32), "trains": trains, "id": np.arange(330), "vec": list(vecs), "label": np.zeros(330)})
+    got = pa.Table.from_batches(knn._local_topk(9, metric)(iter(table.to_batches(max_chunksize=17)))).to_pandas()
+    assert len(got) == 30 * 9
+    for i in range(30):
+        d = ((vecs[30:] - vecs[i]) ** 2).sum(1) ** 0.5 if metric == "euclidean" else np.abs(vecs[30:] - vecs[i]).sum(1)
+        mine = got[got.qid == i]
+        assert np.allclose(np.sort(d)[:9], mine.dist) and np.allclose(d[mine.tid - 30], mine.dist)
