@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paxaudit.operators import evaluation as ev
+from paxaudit.operators import features as fe
 from paxaudit.operators import models as mo
 from paxaudit.operators import roc
 from paxaudit.plans import modeling as plans
@@ -44,6 +45,18 @@ def test_fill_impute_scale_match_pandas(spark, small_dir):
         assert abs(got.mean()) < 1e-9
 
 
+def test_fitting_the_preparation_reads_rows_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(x):
+        reads.add(1)
+        return float(x % 7)
+
+    rows = spark.range(50).select(F.udf(counted, "double")("id").alias("a"), (F.col("id") % 3).cast("string").alias("b"))
+    spec = fe.fit_feature_spec(rows)
+    assert (spec.medians, spec.levels) == ({"a": 3.0}, {"b": ["0", "1", "2"]}) and reads.value == 50
+
+
 def test_one_hot_levels(spark, small_dir):
     train = _train_pdf(spark, small_dir)
     onehot = plans.one_hot_encoding_table(spark, small_dir)
