@@ -31,6 +31,17 @@ def test_shared_fits_equal_single_spark_fits(vectors):
         assert np.allclose(w, [single.intercept, *single.coefficients], atol=1e-4)
 
 
+def test_shared_fits_read_their_rows_once(spark, vectors):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(y):
+        reads.add(1)
+        return y
+
+    weights = fit_together(vectors.withColumn("y", F.udf(counted, "double")("y")), [Fit(0.1, 600), Fit(10.0, 600)], 4)
+    assert reads.value == 600 and np.allclose(weights, fit_together(vectors, [Fit(0.1, 600), Fit(10.0, 600)], 4), atol=1e-9)
+
+
 def test_one_label_and_separable_rows_settle(spark):
     rows = [([float(i)], 1.0, i) for i in range(1, 9)] + [([-float(i)], 0.0, 8 + i) for i in range(1, 9)]
     df = spark.createDataFrame(rows, "x array<double>, y double, rank long")
