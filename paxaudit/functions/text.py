@@ -42,8 +42,7 @@ def strip_ws(c: str | Column) -> Column:
 
 def blank_to_null(c: str | Column) -> Column:
     """Trimmed text, or NULL when empty or only white space."""
-    s = strip_ws(c)
-    return F.when(s == "", F.lit(None).cast("string")).otherwise(s)
+    return F.nullif(strip_ws(c), F.lit(""))
 
 
 def parse_number(c: str | Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import parse_number
+from ..session import scratch_path
 
 
 def answer_drift(rows: DataFrame, period: Column, texts: Sequence[str], numbers: Sequence[str]) -> DataFrame:
@@ -16,11 +17,16 @@ def answer_drift(rows: DataFrame, period: Column, texts: Sequence[str], numbers:
     Returns ``column_name, period, n_rows, n_answers, n_earlier, distance, new_answers``: ``distance`` is
     half the sum of absolute differences between the shares, NULL without answers on either side.
     Answers compare lower-cased, those of ``numbers`` columns as numbers where they are. Rows without a
-    period are left out. Rows are counted per answer first; all later steps see distinct answers only.
+    period are left out. Rows are counted per answer first and the counts written down; all later steps,
+    reading numbers included, see distinct answers only.
     """
-    answer = lambda c: F.coalesce(parse_number(c).cast("string"), F.lower(c)) if c in numbers else F.lower(c)
-    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), answer(c).alias("answer")) for c in [*texts, *numbers]]))
-    counts = rows.select(period.alias("period"), cells.alias("c")).where("period IS NOT NULL").groupBy("c.column_name", "period", "c.answer").agg(F.count("*").alias("n"))
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("answer")) for c in [*texts, *numbers]]))
+    dated = rows.select(period.alias("period"), *texts, *numbers).where("period IS NOT NULL")
+    found = dated.select("period", cells.alias("c")).groupBy("c.column_name", "period", "c.answer").agg(F.count("*").alias("n"))
+    number = F.when(F.col("column_name").isin(list(numbers)), parse_number("answer").cast("string"))
+    path = scratch_path(rows.sparkSession, "answer-counts")
+    found.groupBy("column_name", "period", F.coalesce(number, F.lower("answer")).alias("answer")).agg(F.sum("n").alias("n")).write.parquet(path)
+    counts = rows.sparkSession.read.parquet(path)
     given = F.when(F.col("answer").isNotNull(), F.col("n"))
     before = lambda *keys: Window.partitionBy(*keys).orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
     totals = counts.groupBy("column_name", "period").agg(F.sum("n").alias("n_rows"), F.coalesce(F.sum(given), F.lit(0)).alias("n_answers"))

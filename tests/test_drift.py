@@ -29,6 +29,12 @@ def test_distances_equal_a_plain_count(spark):
         assert row.distance == (None if distance is None else pytest.approx(distance))
 
 
+def test_answers_are_counted_once(spark):
+    rows = spark.createDataFrame([(1, "sim", "4"), (2, "SIM", "4.0")], "q int, a string, b string")
+    result = answer_drift(rows, F.col("q"), ["a"], ["b"])
+    assert "Generate" not in result._jdf.queryExecution().toString() and {r.distance for r in result.collect()} == {None, 0.0}
+
+
 def test_every_question_has_every_quarter(spark, small_dir):
     rows = profiling.answer_drift_table(spark, small_dir).toPandas()
     assert list(rows.columns) == ["column_name", "quarter", "n_rows", "n_answers", "n_earlier", "distance", "new_answers"]
