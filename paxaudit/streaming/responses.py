@@ -50,7 +50,7 @@ def survey_month(c: Column) -> Column:
 
 def month_rows(rows: DataFrame) -> DataFrame:
     """Labelled rows keyed by normalized airport and survey month."""
-    cleaned = clean_blanks(rows)
+    cleaned = clean_blanks(rows.select("airport", "survey_date", "overall_satisfaction"))
     sat = parse_number("overall_satisfaction")
     return (
         cleaned.select(
