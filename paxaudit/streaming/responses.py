@@ -24,8 +24,11 @@ LABELLED_COLUMNS = ("source_file", "row_no", "loaded_at", "airport", "process",
 
 
 def label_rows(rows: DataFrame) -> DataFrame:
-    """Clean and label answer rows (batch or streaming): rows without a numeric score dropped."""
-    cleaned = clean_blanks(rows)
+    """Clean and label answer rows (batch or streaming): rows without a numeric score dropped.
+
+    A row with a score has an answer, so no other columns are read to find empty rows.
+    """
+    cleaned = clean_blanks(rows.select("source_file", "row_no", "loaded_at", "airport", "process", "overall_satisfaction"))
     sat = parse_number("overall_satisfaction")
     return (
         cleaned.select("source_file", "row_no", "loaded_at", "airport", "process", sat.alias("satisfaction"))
