@@ -46,6 +46,20 @@ def test_blocks_learn_as_one_does(spark, monkeypatch):
     assert one[0] > 0.9 and spread[0] > 0.85 and one[1] == spread[1] == 3 * 8 + 8 + 64 + 8 + 16 + 2
 
 
+def test_rows_are_prepared_once_for_all_passes(spark, monkeypatch):
+    monkeypatch.setattr(ne, "BLOCK_ROWS", 30)
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<double>")
+    def prepared(i):
+        seen.add(1)
+        return [float(i), 1.0]
+
+    df = spark.range(60).select(array_to_vector(prepared("id")).alias("features"), (F.col("id") % 2).alias("liked"))
+    [model] = ne.train_networks(df, [ne.Network(hidden=(2, 2), epochs=8, batch=16)])
+    assert len(model.getOrDefault("weights")) == 18 and seen.value <= 3 * 60
+
+
 def test_full_fit_reaches_its_quality_after_reloading(spark, mid_dir):
     truth = modeling.holdout_rows(spark, mid_dir).select("row_id", F.col("liked").alias("y_true"))
     scored = modeling.mlp_scores(spark, mid_dir).join(truth, "row_id").withColumn("model", F.lit("network")).cache()
