@@ -92,7 +92,7 @@ def finalize(df: DataFrame, glossary: DataFrame, cache: DataFrame, text_columns:
     typed = nt.add_applicability(df, numeric, flagged)
     cats = [c for c in answers if c not in set(numeric)]
     recoders = rc.recoders_for(cats)
-    typed = typed.withColumns({c: fn(c) for c, fn in recoders.items()})
+    typed = rd.recode_columns(typed, recoders)
     rest = [c for c in cats if c not in recoders]
     typed = cl.unify_refusals(typed, rest)
     typed = tr.translate_values(typed, [c for c in rest if c in text_columns], glossary, cache)

@@ -119,3 +119,22 @@ def test_only_answers_without_a_class_become_other(spark, data_root):
     recoded += [job(spark, d).select(F.lit("free"), "raw_value", "recoded") for job in (dataset.trip_purpose_recode_table, dataset.transport_mode_recode_table)]
     others = {r.raw_value.strip(" .").lower() for part in recoded for r in part.filter("recoded = 'Other'").distinct().collect()}
     assert others <= {"outro", "outros", "xyz"}
+
+
+@pytest.mark.parametrize("limit", [rd.BROADCAST_DICTIONARY_LIMIT, 1])
+def test_columns_are_recoded_in_place(spark, monkeypatch, limit):
+    monkeypatch.setattr(rd, "BROADCAST_DICTIONARY_LIMIT", limit)
+    # made-up answers
+    rows = [(1, "Táxi", "a trabalho", 7), (2, None, " Lazer ", None), (2, None, " Lazer ", None), (3, "táxi", "Táxi", 1), (4, "", "\u3000", 0)]
+    df = spark.createDataFrame(rows, "row_id int, transport_to_airport string, trip_purpose string, other int")
+    recoders = {"trip_purpose": rc.trip_purpose, "transport_to_airport": rc.transport_mode}
+    got = rd.recode_columns(df, recoders)
+    assert got.columns == df.columns
+    assert _bag(got) == _bag(df.withColumns({c: fn(F.col(c)) for c, fn in recoders.items()}))
+
+
+def test_build_matches_keyword_rules_with_distinct_answers_only(spark, small_dir):
+    rows = read_table(spark, small_dir, "responses").select("source_file", "row_no", "checkin_method", "gender")
+    words = spark.createDataFrame([], "source string, target string")
+    typed, _ = dataset.finalize(rows, words, words, [])
+    assert "totem" not in typed._jdf.queryExecution().optimizedPlan().toString()
