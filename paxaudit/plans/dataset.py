@@ -78,8 +78,8 @@ def prepare_rows(responses: DataFrame, questionnaire: DataFrame) -> DataFrame:
     # Dense row numbers from the lineage key; exact repeats are told apart by their position.
     dup = F.row_number().over(Window.partitionBy("source_file", "row_no").orderBy("loaded_at"))
     keyed = recoded.withColumn("_dup", dup)
-    n = keyed.count()
-    numbered = hash_rank(keyed, [], ["source_file", "row_no", "_dup"], SEED, tag="row-id", n_buckets=buckets_for(n))
+    # The rows read are at least as many as those kept, and counting them computes none of the above.
+    numbered = hash_rank(keyed, [], ["source_file", "row_no", "_dup"], SEED, tag="row-id", n_buckets=buckets_for(responses.count()))
     keep = [c for c in recoded.columns if c not in dropped and c not in cl.LINEAGE and c != LABEL]
     return numbered.select(F.col("_rank").cast("long").alias(KEY), *keep, LABEL)
 
@@ -108,7 +108,8 @@ def build_dataset(spark: SparkSession, data_dir: str, out: str) -> dict:
     rows.write.mode("error").parquet(f"{out}/_prepared")
     rows = spark.read.parquet(f"{out}/_prepared")
     before = sm.class_counts(rows, LABEL)
-    balanced = sm.balance_classes(rows, LABEL, KEY, SEED)
+    sm.balance_classes(rows, LABEL, KEY, SEED).write.mode("error").parquet(f"{out}/_balanced_rows")
+    balanced = spark.read.parquet(f"{out}/_balanced_rows")
     text_cols = [r.name for r in questionnaire.filter(F.col("kind").isin("category", "text")).collect()]
     glossary, cache = read_table(spark, data_dir, "glossary"), read_table(spark, data_dir, "translation_cache")
     full_t, full_roles = finalize(rows, glossary, cache, text_cols)

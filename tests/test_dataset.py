@@ -36,3 +36,5 @@ def test_build_writes_full_and_balanced_tables(spark, small_dir, scratch_dir):
     assert not dropped & set(full.columns) and set(manifest["numeric_columns"]) <= set(balanced.columns)
     assert all(t == "double" for c, t in balanced.dtypes if c in manifest["numeric_columns"])
     assert balanced.where(F.col("liked").isNull()).isEmpty()
+    drawn = spark.read.parquet(f"{scratch_dir}/built/_balanced_rows")
+    assert drawn.count() == balanced.count() == drawn.join(balanced, "row_id", "left_semi").count()
